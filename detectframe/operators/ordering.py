@@ -47,14 +47,14 @@ def dense_position(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     in_bucket = (Window.partitionBy(*keys).orderBy(*order_cols)
                  .rowsBetween(Window.unboundedPreceding, -1))
     numbered = keyed.withColumn("_before", F.coalesce(F.sum("_w").over(in_bucket), F.lit(0)))
-    counts = numbered.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    counts = numbered.groupBy(*keys).agg(F.sum("_w").alias("_bucket_n"))
     earlier = (Window.partitionBy(*group_cols).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)))
     if group_size_col:
         offsets = offsets.withColumn(group_size_col,
-                                     F.sum("_n").over(Window.partitionBy(*group_cols)))
-    offsets = offsets.drop("_n").withColumnsRenamed({c: f"_o_{c}" for c in keys})
+                                     F.sum("_bucket_n").over(Window.partitionBy(*group_cols)))
+    offsets = offsets.drop("_bucket_n").withColumnsRenamed({c: f"_o_{c}" for c in keys})
     # null-safe join keys: a group column may hold NULL (an unparsable label)
     joined = numbered.join(offsets, [numbered[c].eqNullSafe(F.col(f"_o_{c}")) for c in keys])
     out = joined.withColumn(position_col, (F.col("_offset") + F.col("_before")).cast("long"))
