@@ -104,8 +104,28 @@ def assert_same(df, sql: str, data_dir: str, places: int = 6, rel: float = 1e-9)
     names = [d[0] for d in res.description]
     want = res.fetchall()
     assert [c.lower() for c in names] == [c.lower() for c in cols], (names, cols)
-    g = sorted((_norm(r, places) for r in got), key=_key)
-    w = sorted((_norm(r, places) for r in want), key=_key)
+    g = sorted(got, key=lambda r: _key(_norm(r, places)))
+    w = sorted(want, key=lambda r: _key(_norm(r, places)))
     assert len(g) == len(w), (len(g), len(w))
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if not _close(a, b, places)]
     assert not bad, bad[:5]
+
+
+def _close(a, b, places: int = 6) -> bool:
+    """Equal values, floats within 10**-places absolute or 1e-9 relative, NaN equal to NaN."""
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=10 ** -places)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
+    if hasattr(a, "asDict"):
+        a = tuple(a)
+    if isinstance(b, dict):
+        b = tuple(b.values())
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
+    return a == b
