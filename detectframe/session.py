@@ -55,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            sc.setCheckpointDir(current)
     if current:
         return current.rstrip("/")
     if not _is_local(spark):

@@ -8,12 +8,9 @@ job; writing produces one text file per anchor set.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from detectframe.session import local_path
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
@@ -68,23 +65,25 @@ def anchor_line(anchors: DataFrame, group_col: str = "k") -> DataFrame:
     return anchors.groupBy(group_col).agg(F.array_join(flat, ", ").alias("line"))
 
 
-def write_anchor_files(anchors: DataFrame, folder: str, group_col: str = "k",
-                       name_pattern: str = "anchors_k{}.txt") -> list[str]:
-    """Write one anchor text file per set into ``folder``; existing files of the same name are replaced.
+def write_anchor_sets(sets: DataFrame, folder: str, group_col: str = "k") -> None:
+    """Write one anchor text file per set: ``<folder>/<group_col>=<value>/part-*.txt``.
 
-    The lines are built by Spark; only the finished lines (a few numbers per
-    set) reach the driver, which writes them as individual named files.
+    Each set becomes a single line in a single row, and the rows are spread by
+    set before writing, so every set folder holds exactly one file.  Earlier
+    output in the folder is replaced.
     """
-    lines = anchor_line(anchors, group_col).orderBy(group_col).collect()
-    target = local_path(folder)
-    os.makedirs(target, exist_ok=True)
-    written = []
-    for row in lines:
-        path = os.path.join(target, name_pattern.format(row[group_col]))
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(row["line"] + "\n")
-        written.append(path)
-    return written
+    lines = anchor_line(sets, group_col)
+    (lines.repartition(group_col).write.mode("overwrite").partitionBy(group_col)
+     .option("lineSep", "\n").text(folder))
+
+
+def read_anchor_sets(spark: SparkSession, folder: str, group_col: str = "k") -> DataFrame:
+    """Read back sets written by ``write_anchor_sets``: ``k, anchor_idx, anchor_w, anchor_h``."""
+    files = spark.read.option("wholetext", True).text(folder)
+    parsed = read_anchors(files.select(F.col(group_col).cast("string").alias("file_name"),
+                                       F.col("value").alias("content")))
+    return parsed.where(F.col("valid")).select(F.col("file_name").cast("int").alias(group_col), "anchor_idx",
+                                               "anchor_w", "anchor_h")
 
 
 def read_anchor_folder(spark: SparkSession, folder: str) -> DataFrame:
