@@ -15,13 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
-# skew-join splitting), UTC timestamps and Arrow transfer for pandas steps.
+# skew-join splitting), UTC timestamps and Arrow transfer for Python steps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Image rows are wide (about 1 MB each): keep Arrow and Parquet batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 

@@ -88,3 +88,15 @@ def test_object_idx_independent_of_partitioning(spark, sf001):
     b = A.prepare_boxes(t.category_list.repartition(5).orderBy(F.rand(1)),
                         t.box_list.repartition(3), t.photo_files)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_prepare_dataset_writes_and_reruns(spark, sf001, tmp_path):
+    out = str(tmp_path / "prep")
+    P.prepare_dataset(spark, sf001, out_dir=out)
+    again = P.prepare_dataset(spark, sf001, out_dir=out)
+    assert_same(again, P.PREPARE_DATASET_SQL, sf001)
+    q = spark.read.parquet(out + "/quarantine")
+    assert set(r.reason for r in q.select("reason").distinct().collect()) <= {
+        "bad_label", "missing_corner", "missing_photo", "undecodable_photo"}
+    imgs = spark.read.parquet(out + "/images").collect()
+    assert imgs and all((r.height, r.width) == (608, 608) for r in imgs)
