@@ -40,8 +40,8 @@ def delivery_lines(files: DataFrame) -> DataFrame:
     """Every data line of every delivery with its parsed values, ``valid`` flag and ``reason``."""
     lines = split_lines(files)
     n = F.size("fields")
-    label = _int(F.element_at("fields", 2))
-    corners = [_int(F.element_at("fields", i)) for i in (2, 3, 4, 5)]
+    label = _int(F.try_element_at("fields", F.lit(2)))
+    corners = [_int(F.try_element_at("fields", F.lit(i))) for i in (2, 3, 4, 5)]
     is_cat, is_box = F.col("kind") == "category", F.col("kind") == "bbox"
     bad_corner = F.lit(False)
     for c in corners:

@@ -24,6 +24,30 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     return C.limit_rows(cats, n).select("image_name", "category_label", "line_no")
 
 
+READ_ANNOTATION_LIST_SQL = r"""
+WITH raw AS (
+  SELECT f.file_name, f.kind, u.pos AS line_number,
+         regexp_replace(regexp_replace(u.line, '\r$', ''), '^\s+|\s+$', '', 'g') AS text
+  FROM list_files f, LATERAL (SELECT unnest(string_split(f.content, chr(10))) AS line,
+                                     generate_subscripts(string_split(f.content, chr(10)), 1) AS pos) u),
+l AS (SELECT *, regexp_split_to_array(text, '\s+') AS fields FROM raw WHERE line_number > 2 AND length(text) > 0),
+k AS (
+  SELECT *,
+    kind = 'category' AND len(fields) = 2 AND regexp_full_match(fields[2], '[+-]?[0-9]+')
+      AND TRY_CAST(fields[2] AS BIGINT) BETWEEN -2147483648 AND 2147483647 AS cat_ok,
+    kind = 'bbox' AND len(fields) = 5
+      AND list_bool_and(list_transform(fields[2:5], lambda v: regexp_full_match(v, '[+-]?[0-9]+')
+                                          AND TRY_CAST(v AS BIGINT) BETWEEN -2147483648 AND 2147483647)) AS box_ok
+  FROM l)
+SELECT file_name, CAST(line_number AS INTEGER) AS line_number, kind, fields[1] AS image_name,
+  CASE WHEN cat_ok THEN CAST(fields[2] AS INTEGER) END AS category_label,
+  CASE WHEN box_ok THEN CAST(fields[2] AS INTEGER) END AS x_1, CASE WHEN box_ok THEN CAST(fields[3] AS INTEGER) END AS y_1,
+  CASE WHEN box_ok THEN CAST(fields[4] AS INTEGER) END AS x_2, CASE WHEN box_ok THEN CAST(fields[5] AS INTEGER) END AS y_2,
+  coalesce(cat_ok OR box_ok, false) AS parsed
+FROM k
+"""
+
+
 LIMIT_ROWS_SQL = "SELECT image_name, category_label, line_no FROM category_list ORDER BY line_no LIMIT 1000"
 
 

@@ -30,7 +30,7 @@ PARSED_LIST = T.StructType([
 
 def _int_field(fields: Column, i: int) -> Column:
     """Field ``i`` (1-based) as INT when it is a base-10 integer in range, else NULL."""
-    v = F.element_at(fields, i)
+    v = F.try_element_at(fields, F.lit(i))
     return F.when(v.rlike(_INTEGER), v.try_cast("long")).cast("long")
 
 
