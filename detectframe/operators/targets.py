@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from detectframe.functions.geometry import grid_cell
 
@@ -96,26 +99,40 @@ def densify_targets(encoded: DataFrame, grid_h: int = 9, grid_w: int = 9, n_anch
                     n_classes: int = N_CLASSES) -> DataFrame:
     """One dense, zero-filled FLOAT tensor per image, the cell's vector copied to every anchor.
 
-    Grouping per image holds at most ``grid_h * grid_w`` cells, a fixed bound.
-    Adds ``n_values``, ``n_nonzero`` and ``checksum = sum((index + 1) * value)``.
+    The occupied cells of an image (at most ``grid_h * grid_w``, a fixed bound)
+    are grouped into one row; the tensor is then filled with NumPy inside Arrow
+    batches.  Adds ``n_values``, ``n_nonzero`` and ``checksum = sum((index + 1)
+    * value)`` (in double, over the FLOAT values).
     """
     depth = 5 + n_classes
-    per_cell = n_anchors * depth
-    size = grid_h * grid_w * per_cell
-    cells = (encoded.select("image_name", F.struct((F.col("cell_y") * grid_w + F.col("cell_x")).alias("k"),
+    size = grid_h * grid_w * n_anchors * depth
+    cells = (encoded.select("image_name", F.struct((F.col("cell_y") * grid_w + F.col("cell_x")).cast("int").alias("k"),
                                                    F.col("vector").alias("v")).alias("e"))
-             .groupBy("image_name").agg(F.map_from_entries(F.collect_list("e")).alias("m")))
-    tensor = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.element_at(F.element_at(F.col("m"), F.floor(i / per_cell).cast("int")),
-                                          (F.pmod(i, F.lit(depth)) + 1).cast("int")),
-                             F.lit(0.0)).cast("float"))
-    dense = cells.select("image_name", tensor.alias("tensor"))
-    checksum = F.aggregate(F.transform("tensor", lambda x, i: (i + 1).cast("double") * x.cast("double")),
-                           F.lit(0.0), lambda a, x: a + x)
-    return dense.select("image_name", "tensor", F.size("tensor").alias("n_values"),
-                        F.size(F.filter("tensor", lambda x: x != 0)).alias("n_nonzero"),
-                        checksum.alias("checksum"))
+             .groupBy("image_name").agg(F.collect_list("e").alias("cells")))
+    schema = T.StructType([T.StructField("image_name", T.StringType()),
+                           T.StructField("tensor", T.ArrayType(T.FloatType())),
+                           T.StructField("n_values", T.IntegerType()), T.StructField("n_nonzero", T.IntegerType()),
+                           T.StructField("checksum", T.DoubleType())])
+    arrow = pa.schema([pa.field("image_name", pa.string()), pa.field("tensor", pa.list_(pa.float32())),
+                       pa.field("n_values", pa.int32()), pa.field("n_nonzero", pa.int32()),
+                       pa.field("checksum", pa.float64())])
+    weights = np.arange(1, size + 1, dtype=np.float64)
+
+    def run(batches):
+        for b in batches:
+            names = b.column("image_name").to_pylist()
+            dense = np.zeros((len(names), grid_h * grid_w, n_anchors, depth), np.float32)
+            for i, entries in enumerate(b.column("cells").to_pylist()):
+                for e in entries:
+                    dense[i, e["k"], :, :] = np.asarray(e["v"], np.float32)
+            flat = dense.reshape(len(names), size)
+            offsets = pa.array(np.arange(0, (len(names) + 1) * size, size, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(flat.ravel())),
+                 pa.array([size] * len(names), pa.int32()),
+                 pa.array(np.count_nonzero(flat, axis=1).astype(np.int32)),
+                 pa.array(flat.astype(np.float64) @ weights)], schema=arrow)
+    return cells.mapInArrow(run, schema)
 
 
 def explode_objects(flat: DataFrame, list_col: str = "objects") -> DataFrame:

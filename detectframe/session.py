@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Image rows are wide (about 1 MB each): keep Arrow and Parquet batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
