@@ -20,10 +20,13 @@ SIZE_WINDOW = 0.1
 
 
 def sigmoid(t: Column) -> Column:
-    """1 / (1 + exp(-t)) without overflow: exp is only taken of non-positive values."""
+    """1 / (1 + exp(-t)) without overflow, as ``exp(-max(-t, 0)) / (1 + exp(-|t|))``.
+
+    Only exponentials of non-positive values are taken, and ``t`` is referenced
+    twice without a branch, which keeps nested decoding expressions small.
+    """
     t = t.cast("double")
-    e = F.exp(-F.abs(t))
-    return F.when(t >= 0, F.lit(1.0) / (F.lit(1.0) + e)).otherwise(e / (F.lit(1.0) + e))
+    return F.exp(-F.greatest(-t, F.lit(0.0))) / (F.lit(1.0) + F.exp(-F.abs(t)))
 
 
 def softmax(logits: Column) -> Column:
@@ -39,30 +42,43 @@ def decode_center(t: Column, cell: Column, grid: Column) -> Column:
     return (sigmoid(t) + cell.cast("double")) / grid.cast("double")
 
 
-def decode_size_raw(t: Column, prior: Column) -> Column:
-    """Truncated-normal mean approximation of a box size around an anchor size.
+def size_window(s: Column, prior: Column) -> tuple[Column, Column]:
+    """The window [s - 0.1, s + 0.1] clipped to [0, 1], shifted by the anchor size: ``(hi, lo)``."""
+    p = prior.cast("double")
+    return (F.least(s + F.lit(SIZE_WINDOW), F.lit(1.0)) - p,
+            F.greatest(s - F.lit(SIZE_WINDOW), F.lit(0.0)) - p)
 
-    ``s = sigmoid(t)``; the window [s - 0.1, s + 0.1] clipped to [0, 1] is
-    shifted by the anchor ``p``; the mean of a normal with variance 0.16 around
-    ``p`` truncated to that window is approximated with a logistic CDF.  Not
-    clipped here; the result can leave [0, 1].
+
+def size_mean(hi: Column, lo: Column, prior: Column) -> Column:
+    """Truncated-normal mean approximation of a box size around an anchor size ``p``.
+
+    A normal with variance 0.16 around ``p`` is truncated to the window
+    ``[lo, hi]`` (relative to ``p``); its normal CDF is approximated by a
+    logistic.  Not clipped: the result can leave [0, 1].  Pass materialized
+    ``hi`` and ``lo`` (each is used twice).
     """
-    s = sigmoid(t)
     p = prior.cast("double")
-    v = F.lit(SIZE_VARIANCE)
-    hi = F.least(s + F.lit(SIZE_WINDOW), F.lit(1.0)) - p
-    lo = F.greatest(s - F.lit(SIZE_WINDOW), F.lit(0.0)) - p
     k = F.lit(LOGISTIC_CDF_FACTOR / math.sqrt(SIZE_VARIANCE))
     z = sigmoid(k * hi) - sigmoid(k * lo)
     spread = F.lit(math.sqrt(SIZE_VARIANCE / (2.0 * math.pi)))
-    two_v = F.lit(2.0) * v
+    two_v = F.lit(2.0) * F.lit(SIZE_VARIANCE)
     return p + spread * (F.exp(-(lo * lo) / two_v) - F.exp(-(hi * hi) / two_v)) / z
 
 
+def clip_unit(raw: Column) -> Column:
+    """Clip to [0, 1], keeping NaN (``least``/``greatest`` would turn NaN into 1)."""
+    return F.when(F.isnan(raw), raw).otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)))
+
+
+def decode_size_raw(t: Column, prior: Column) -> Column:
+    """Unclipped decoded size of logit ``t`` around anchor size ``prior`` (one expression)."""
+    hi, lo = size_window(sigmoid(t), prior)
+    return size_mean(hi, lo, prior)
+
+
 def decode_size(t: Column, prior: Column) -> Column:
     """Decoded size clipped to [0, 1]."""
-    raw = decode_size_raw(t, prior)
-    return F.when(F.isnan(raw), raw).otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)))
+    return clip_unit(decode_size_raw(t, prior))
 
 
 def decode_sqrt_size(t: Column, prior: Column) -> Column:

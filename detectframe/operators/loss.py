@@ -123,21 +123,48 @@ def evaluate_outputs(outputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             *truth(c), F.transform(F.sequence(F.lit(0), A - 1), lambda a: raw_slot(c, a)).alias("slots")))
         .alias("cells"))
 
-    def decoded(c: Column, s: Column) -> Column:
+    def cells_stage(df: DataFrame, slot_fn) -> DataFrame:
+        return df.select("output_id", *keep, "grid", "anchor_w", "anchor_h", "conf_all", F.transform(
+            "cells", lambda c: F.struct(*truth(c), F.transform(c["slots"], lambda s: slot_fn(c, s)).alias("slots")))
+            .alias("cells"))
+
+    # Decoding in four stages of materialized struct fields: sigmoids and anchor
+    # sizes, then size windows and shifted exponentials, then sizes and their
+    # normalizer, then the decoded slot.
+    def sig(c: Column, s: Column) -> Column:
         i = (s["anchor_idx"] + 1).cast("int")
+        return F.struct(s["anchor_idx"].alias("anchor_idx"),
+                        *[ACT.sigmoid(s[t]).alias(t) for t in ("t_x", "t_y", "t_w", "t_h", "t_conf")],
+                        F.try_element_at("anchor_w", i).cast("double").alias("pw"),
+                        F.try_element_at("anchor_h", i).cast("double").alias("ph"),
+                        s["class_logits"].alias("class_logits"),
+                        F.array_max(s["class_logits"]).cast("double").alias("m"))
+
+    def window(c: Column, s: Column) -> Column:
+        hw, lw = ACT.size_window(s["t_w"], s["pw"])
+        hh, lh = ACT.size_window(s["t_h"], s["ph"])
+        return F.struct(*[s[f].alias(f) for f in ("anchor_idx", "t_x", "t_y", "t_conf", "pw", "ph")],
+                        hw.alias("hw"), lw.alias("lw"), hh.alias("hh"), lh.alias("lh"),
+                        F.transform(s["class_logits"], lambda x: F.exp(x.cast("double") - s["m"])).alias("e"))
+
+    def sizes(c: Column, s: Column) -> Column:
+        return F.struct(*[s[f].alias(f) for f in ("anchor_idx", "t_x", "t_y", "t_conf", "e")],
+                        ACT.size_mean(s["hw"], s["lw"], s["pw"]).alias("rw"),
+                        ACT.size_mean(s["hh"], s["lh"], s["ph"]).alias("rh"),
+                        F.aggregate(s["e"], F.lit(0.0), lambda acc, x: acc + x).alias("tot"))
+
+    def decoded(c: Column, s: Column) -> Column:
         return F.struct(
             s["anchor_idx"].alias("anchor_idx"),
-            ACT.decode_center(s["t_x"], c["cell_x"], G).alias("pred_x"),
-            ACT.decode_center(s["t_y"], c["cell_y"], G).alias("pred_y"),
-            ACT.decode_sqrt_size(s["t_w"], F.try_element_at("anchor_w", i)).alias("pred_sqrt_w"),
-            ACT.decode_sqrt_size(s["t_h"], F.try_element_at("anchor_h", i)).alias("pred_sqrt_h"),
-            ACT.sigmoid(s["t_conf"]).alias("pred_conf"),
-            ACT.softmax(s["class_logits"]).alias("class_probs"))
-
-    stage2 = stage1.select(
-        "output_id", *keep, "grid", "conf_all",
-        F.transform("cells", lambda c: F.struct(
-            *truth(c), F.transform(c["slots"], lambda s: decoded(c, s)).alias("slots"))).alias("cells"))
+            ((s["t_x"] + c["cell_x"].cast("double")) / G.cast("double")).alias("pred_x"),
+            ((s["t_y"] + c["cell_y"].cast("double")) / G.cast("double")).alias("pred_y"),
+            F.sqrt(ACT.clip_unit(s["rw"])).alias("pred_sqrt_w"),
+            F.sqrt(ACT.clip_unit(s["rh"])).alias("pred_sqrt_h"),
+            s["t_conf"].alias("pred_conf"),
+            F.transform(s["e"], lambda x: x / s["tot"]).alias("class_probs"))
+
+    stage2 = cells_stage(cells_stage(cells_stage(cells_stage(stage1, sig), window), sizes), decoded)
+    stage2 = stage2.drop("anchor_w", "anchor_h")
 
     def with_iou(c: Column, s: Column) -> Column:
         box = [s["pred_x"], s["pred_y"], s["pred_sqrt_w"], s["pred_sqrt_h"]]

@@ -137,18 +137,29 @@ def decode_columns(slots: DataFrame) -> DataFrame:
     """Adds decoded ``pred_x, pred_y, pred_sqrt_w, pred_sqrt_h, pred_conf, class_probs``.
 
     Needs ``grid`` and the run's ``anchor_w``/``anchor_h`` arrays on each slot.
+    Intermediates (sigmoids, size windows, shifted exponentials) are
+    materialized in successive projections, so each is computed once per slot.
     """
     g = F.col("grid")
-    pw = F.try_element_at("anchor_w", (F.col("anchor_idx") + 1).cast("int"))
-    ph = F.try_element_at("anchor_h", (F.col("anchor_idx") + 1).cast("int"))
-    return slots.select(
-        "*",
-        ACT.decode_center(F.col("t_x"), F.col("cell_x"), g).alias("pred_x"),
-        ACT.decode_center(F.col("t_y"), F.col("cell_y"), g).alias("pred_y"),
-        ACT.decode_sqrt_size(F.col("t_w"), pw).alias("pred_sqrt_w"),
-        ACT.decode_sqrt_size(F.col("t_h"), ph).alias("pred_sqrt_h"),
-        ACT.sigmoid(F.col("t_conf")).alias("pred_conf"),
-        ACT.softmax(F.col("class_logits")).alias("class_probs"))
+    i = (F.col("anchor_idx") + 1).cast("int")
+    a = slots.select("*", *[ACT.sigmoid(F.col(t)).alias(f"_s{t}") for t in ("t_x", "t_y", "t_w", "t_h", "t_conf")],
+                     F.try_element_at("anchor_w", i).cast("double").alias("_pw"),
+                     F.try_element_at("anchor_h", i).cast("double").alias("_ph"),
+                     F.array_max("class_logits").cast("double").alias("_m"))
+    hw, lw = ACT.size_window(F.col("_st_w"), F.col("_pw"))
+    hh, lh = ACT.size_window(F.col("_st_h"), F.col("_ph"))
+    b = a.select("*", hw.alias("_hw"), lw.alias("_lw"), hh.alias("_hh"), lh.alias("_lh"),
+                 F.transform("class_logits", lambda x: F.exp(x.cast("double") - F.col("_m"))).alias("_e"))
+    c = b.select("*", ACT.size_mean(F.col("_hw"), F.col("_lw"), F.col("_pw")).alias("_rw"),
+                 ACT.size_mean(F.col("_hh"), F.col("_lh"), F.col("_ph")).alias("_rh"),
+                 F.aggregate("_e", F.lit(0.0), lambda acc, x: acc + x).alias("_tot"))
+    out = c.select("*", ((F.col("_st_x") + F.col("cell_x").cast("double")) / g.cast("double")).alias("pred_x"),
+                   ((F.col("_st_y") + F.col("cell_y").cast("double")) / g.cast("double")).alias("pred_y"),
+                   F.sqrt(ACT.clip_unit(F.col("_rw"))).alias("pred_sqrt_w"),
+                   F.sqrt(ACT.clip_unit(F.col("_rh"))).alias("pred_sqrt_h"),
+                   F.col("_st_conf").alias("pred_conf"),
+                   F.transform("_e", lambda x: x / F.col("_tot")).alias("class_probs"))
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
 def best_class(probs: Column) -> Column:
