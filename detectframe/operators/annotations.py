@@ -252,7 +252,7 @@ def validate_annotations(cats: DataFrame, boxes: DataFrame, photos: DataFrame,
                                                | (F.col("y_2") > F.col("height")))
     b_reasons = F.array_compact(F.array(
         F.when(null_corner, F.lit("null_corner")),
-        F.when(~null_corner & ((F.col("x_2") <= F.col("x_1")) | (F.col("y_2") <= F.col("y_1"))),
+        F.when(F.coalesce((F.col("x_2") <= F.col("x_1")) | (F.col("y_2") <= F.col("y_1")), F.lit(False)),
                F.lit("not_ordered")),
         F.when(F.coalesce(below_zero, F.lit(False)) | F.coalesce(past_edge, F.lit(False)),
                F.lit("outside_photo")),
