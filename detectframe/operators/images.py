@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from detectframe.functions import pixels as PX
 from detectframe.functions.keys import normalize_key
+from detectframe.operators.sizing import MAX_BROADCAST_IMAGE_ROWS, broadcast_if_small
 
 TARGET_SIZE = 608
 
@@ -131,15 +132,23 @@ def normalize_pixels(images: DataFrame, model_name: str) -> DataFrame:
     return three.mapInArrow(run, STATS_SCHEMA)
 
 
-def one_per_key(images: DataFrame) -> DataFrame:
-    """One image per key (the smallest image if two photos share a key), by aggregation."""
-    best = F.min(F.struct("height", "width", "n_channels", "data"))
-    return images.groupBy("image_name").agg(best.alias("_b")).select("image_name", "_b.*")
+def one_photo_per_key(pixels: DataFrame) -> DataFrame:
+    """Decoded photos with one photo per normalized key: the smallest raw path wins.
+
+    Shared keys are found from the path column alone; the few photos that lose
+    are removed by an anti join, broadcast when their count allows, so the
+    pixel bytes themselves are never shuffled.
+    """
+    keys = pixels.select("image_path", normalize_key("image_path").alias("_k"))
+    shared = (keys.groupBy("_k").agg(F.min("image_path").alias("_keep"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    losers = keys.join(shared, "_k").where(F.col("image_path") != F.col("_keep")).select("image_path")
+    return pixels.join(broadcast_if_small(losers, MAX_BROADCAST_IMAGE_ROWS), "image_path", "left_anti")
 
 
 def write_image_table(images: DataFrame, path: str) -> None:
-    """Store images by key in Parquet, replacing earlier output, one image per key."""
-    one_per_key(images).write.mode("overwrite").parquet(path)
+    """Store images (one per key) in Parquet in a new folder."""
+    images.write.mode("errorifexists").parquet(path)
 
 
 def read_image_table(spark: SparkSession, path: str) -> DataFrame:

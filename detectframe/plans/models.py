@@ -54,7 +54,7 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
              iterations: int = 25, n_classes: int = 50, out_dir: str | None = None) -> DataFrame:
     """Train the head alone on cached features of the training split; return its weights.
 
-    The training and validation examples are written once under ``out_dir``
+    The training and validation examples are written once into a new run folder under ``out_dir``
     (default ``<work dir>/fit_head``) so every iteration reads a fixed copy;
     ``report`` there holds the training and validation loss per iteration.
     Rows: ``row_idx`` 0..channels-1 for W, -1 for the bias; ``col_idx`` the output.
@@ -62,12 +62,12 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
     run = run_row(spark, data_dir, run_id)
     root = output_path(spark, "fit_head", out_dir)
     for split in ("train", "valid"):
-        fit_examples(spark, data_dir, model_name, run.seed, split).write.mode("overwrite").parquet(f"{root}/{split}")
+        fit_examples(spark, data_dir, model_name, run.seed, split).write.mode("errorifexists").parquet(f"{root}/{split}")
     train, valid = spark.read.parquet(f"{root}/train"), spark.read.parquet(f"{root}/valid")
     anchors = run_anchors(spark, data_dir, run)
     W, b, history = M.fit_head(train, valid, anchors, n_classes, iterations)
     spark.createDataFrame([(int(i), float(t), None if v is None else float(v)) for i, t, v in history],
-                          REPORT_SCHEMA).write.mode("overwrite").parquet(f"{root}/report")
+                          REPORT_SCHEMA).write.mode("errorifexists").parquet(f"{root}/report")
     rows = [(int(i), int(j), float(W[i, j])) for i in range(W.shape[0]) for j in range(W.shape[1])]
     rows += [(-1, int(j), float(b[j])) for j in range(b.size)]
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)

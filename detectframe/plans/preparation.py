@@ -247,22 +247,22 @@ SELECT *, CASE WHEN area_a + area_b - intersection = 0 THEN 0e0
 def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole preparation job; returns the written center-box table read back.
 
-    Writes, under ``out_dir`` (default: the work folder's ``prepare_dataset``):
+    Writes, into a new run folder under ``out_dir`` (default: the work folder's ``prepare_dataset``):
     ``boxes`` the prepared center boxes, ``quarantine`` pairs that cannot be
     prepared with their reason, ``unmatched`` list rows without a partner, and
     ``images`` the photos squared to 608 x 608 by key.  Every table is written
-    in overwrite mode, so a rerun after a stop replaces partial output and never
-    duplicates rows.
+    into a new run folder, so a rerun after a stop writes a complete new copy
+    (never appending to a partial one) and returns it.
     """
     from detectframe.operators import images as I
 
     t = Tables(spark, data_dir)
     root = output_path(spark, "prepare_dataset", out_dir)
     cats, boxes, photos = t.category_list, t.box_list, t.photo_files
-    A.prepare_boxes(cats, boxes, photos).write.mode("overwrite").parquet(f"{root}/boxes")
-    A.quarantine_pairs(cats, boxes, photos).write.mode("overwrite").parquet(f"{root}/quarantine")
-    A.unmatched_rows(cats, boxes).write.mode("overwrite").parquet(f"{root}/unmatched")
-    I.write_image_table(I.standardize_images(I.image_table(t.photo_pixels)), f"{root}/images")
+    A.prepare_boxes(cats, boxes, photos).write.mode("errorifexists").parquet(f"{root}/boxes")
+    A.quarantine_pairs(cats, boxes, photos).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    A.unmatched_rows(cats, boxes).write.mode("errorifexists").parquet(f"{root}/unmatched")
+    I.write_image_table(I.standardize_images(I.image_table(I.one_photo_per_key(t.photo_pixels))), f"{root}/images")
     return spark.read.parquet(f"{root}/boxes").select(*A.PREPARED_COLUMNS)
 
 

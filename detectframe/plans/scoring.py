@@ -11,7 +11,7 @@ scopes are used:
   and the whole scoring job work here.
 
 The whole scoring job writes per-output losses and the quarantined outputs
-under the work folder, in overwrite mode, and returns the losses read back.
+into a new run folder under the work folder and returns the losses read back.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def detection_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole scoring job: quarantine, truth, decode, match, per-output loss.
 
-    Writes under ``out_dir`` (default ``<work dir>/score_detections``):
+    Writes into a new run folder under ``out_dir`` (default ``<work dir>/score_detections``):
     ``truth`` (targets per image and grid, written once so its size is known
     before it is joined), ``quarantine`` (outputs of a wrong length or with
     NaN, with the reason) and ``losses`` (one row per scored output).
@@ -194,13 +194,13 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                   F.when(~F.col("anchors_ok"), F.lit("no_anchors"))))
     (checked.select("output_id", "run_id", "image_name", "epoch", F.explode(bad).alias("reason"),
                     "expected_length", "actual_length")
-     .write.mode("overwrite").parquet(f"{root}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{root}/quarantine"))
     scoped = checked.where(F.col("length_ok") & ~F.col("has_nan") & F.col("anchors_ok"))
-    L.truth_cells(prepared_boxes(spark, data_dir), _grids(scoped)).write.mode("overwrite").parquet(f"{root}/truth")
+    L.truth_cells(prepared_boxes(spark, data_dir), _grids(scoped)).write.mode("errorifexists").parquet(f"{root}/truth")
     truth = spark.read.parquet(f"{root}/truth")
     evaluated = L.evaluate_outputs(L.attach_truth(scoped, truth), keep=KEEP)
     losses = L.output_losses(evaluated, keep=KEEP)
-    losses.write.mode("overwrite").parquet(f"{root}/losses")
+    losses.write.mode("errorifexists").parquet(f"{root}/losses")
     return spark.read.parquet(f"{root}/losses").select(
         "output_id", "run_id", "image_name", "epoch", "n_responsible", "loc_loss", "conf_loss",
         "cat_loss", "total_loss")

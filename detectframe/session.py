@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
 Jobs that write tables (prepared boxes, targets, anchor files, images) put them
-under the folder named by ``spark.checkpoint.dir``.  On a cluster that folder is
+under the folder named by ``spark.checkpoint.dir``, each run in a new folder.  On a cluster that folder is
 shared storage chosen by the operator; it is read from the session and never
 replaced.  Only a local session without one gets a fresh private folder.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,17 +71,24 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def run_stamp() -> str:
+    """A new, time-ordered name for one run's output: ``run-<UTC time>-<random>``."""
+    return f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Folder for one job's output: ``out_dir`` or ``<work dir>/<name>``."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    base = work_dir(spark)
-    return f"{base}/{name}"
+    """A new folder for one run of a job: ``<out_dir or <work dir>/<name>>/run-<stamp>``.
+
+    Jobs write only into folders they create this way, so a rerun never deletes
+    or overwrites earlier output; the job returns what it has just written.
+    """
+    base = out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/{name}"
+    return f"{base}/{run_stamp()}"
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work dir (for one run's scratch output)."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def state_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The lasting folder of a stream (checkpoint and versioned outputs), reused on restart."""
+    return out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/{name}"
 
 
 def local_path(path: str) -> str:

@@ -69,11 +69,11 @@ def write_anchor_sets(sets: DataFrame, folder: str, group_col: str = "k") -> Non
     """Write one anchor text file per set: ``<folder>/<group_col>=<value>/part-*.txt``.
 
     Each set becomes a single line in a single row, and the rows are spread by
-    set before writing, so every set folder holds exactly one file.  Earlier
-    output in the folder is replaced.
+    set before writing, so every set folder holds exactly one file.  The
+    folder must be new.
     """
     lines = anchor_line(sets, group_col)
-    (lines.repartition(group_col).write.mode("overwrite").partitionBy(group_col)
+    (lines.repartition(group_col).write.mode("errorifexists").partitionBy(group_col)
      .option("lineSep", "\n").text(folder))
 
 

@@ -3,21 +3,26 @@
 The stream reads delivered list files (``file_name, kind, delivered_at,
 content``) and, per micro-batch:
 
-1. validates the lines and writes the invalid ones to ``quarantine``
-   (partitioned by batch id and overwritten on replay, so a replay adds nothing);
+1. validates the lines and appends the invalid ones to ``quarantine``, tagged
+   with the batch id and an attempt name;
 2. merges the valid lines into the catalog.  The catalog is stored in hash
-   buckets of the image name; only buckets holding an image named in the batch
-   are read, merged and rewritten (dynamic partition overwrite).
-
-Merging is idempotent and independent of arrival order (see
-``operators.ingest``): a delivery processed twice, or a delivery older than
-one already merged, leaves the catalog as the batch job would build it.
-Progress is checkpointed in ``checkpoint``; a restart resumes after the last
-committed batch and a batch that was cut short is simply merged again.
+   buckets of the image name, and each bucket in versions: a batch reads the
+   newest version of only the buckets holding an image named in the batch,
+   merges, and appends a new version of those buckets.
+
+Nothing is ever deleted or overwritten.  Readers take the newest version of
+each bucket and the newest attempt of each batch, so a batch replayed after a
+failure simply supersedes its unfinished attempt.  Merging is idempotent and
+independent of arrival order (see ``operators.ingest``): a delivery processed
+twice, or one older than a delivery already merged, leaves the catalog as the
+batch job would build it.  Progress is checkpointed in ``checkpoint``.  Old
+bucket versions can be compacted away by the table's owner.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,51 +30,66 @@ from pyspark.sql.utils import AnalysisException
 
 from detectframe.operators import ingest as IG
 
-N_BUCKETS = 64
+N_BUCKETS = 256
 
 
 def bucket_of(image_name) -> F.Column:
     return F.pmod(F.xxhash64(image_name), F.lit(N_BUCKETS)).cast("int")
 
 
-def _read_catalog(spark: SparkSession, path: str) -> DataFrame | None:
+def version_name(batch: int) -> str:
+    """A version that sorts by batch, then by attempt time (letters keep it a string column)."""
+    return f"b{batch:012d}t{time.time_ns():020d}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
+        return True
     except AnalysisException:
-        return None
+        return False
+
 
+def _append_version(df: DataFrame, path: str, version: str) -> None:
+    (df.withColumn("bucket", bucket_of(F.col("image_name"))).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("bucket", "version").parquet(path))
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.withColumn("bucket", bucket_of(F.col("image_name"))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+def current_catalog(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The newest version of every bucket (or of the given buckets), with source columns."""
+    cat = spark.read.parquet(f"{root}/catalog")
+    if buckets is not None:
+        cat = cat.where(F.col("bucket").isin(buckets))
+    newest = cat.groupBy("bucket").agg(F.max("version").alias("version"))
+    # At most N_BUCKETS rows: a bounded broadcast.
+    return cat.join(F.broadcast(newest), ["bucket", "version"], "left_semi").drop("bucket", "version")
 
 
 def initialize_catalog(spark: SparkSession, cats: DataFrame, boxes: DataFrame, root: str) -> None:
-    """Write the base catalog (from the category and box lists) unless it already exists."""
-    if _read_catalog(spark, f"{root}/catalog") is not None:
+    """Write the base catalog (from the category and box lists) once, then mark it ready."""
+    if _exists(spark, f"{root}/catalog_ready"):
         return
     bl, bb = IG.base_state(cats, boxes)
-    _write_buckets(IG.merge(bl, bb), f"{root}/catalog")
+    version = version_name(0)
+    _append_version(IG.merge(bl, bb), f"{root}/catalog", version)
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/catalog_ready")
 
 
 def merge_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str) -> None:
     """Quarantine the batch's invalid lines and merge its valid lines into the touched buckets."""
+    version = version_name(batch_id + 1)
     lines = IG.delivery_lines(files).persist()
     try:
-        (IG.quarantine(lines).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/quarantine"))
+        (IG.quarantine(lines).withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(version))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/quarantine"))
         lc, bc = IG.label_candidates(lines), IG.box_candidates(lines)
         touched = lc.select("image_name").union(bc.select("image_name")).select(
             bucket_of(F.col("image_name")).alias("bucket")).distinct()
         buckets = [r.bucket for r in touched.collect()]
         if not buckets:
             return
-        current = spark.read.parquet(f"{root}/catalog").where(F.col("bucket").isin(buckets)).drop("bucket")
-        el, eb = IG.catalog_candidates(current)
-        merged = IG.merge(el.unionByName(lc), eb.unionByName(bc))
-        # The new buckets are staged first: a job cannot overwrite the files it reads.
-        merged.write.mode("overwrite").parquet(f"{root}/staging")
-        _write_buckets(spark.read.parquet(f"{root}/staging"), f"{root}/catalog")
+        el, eb = IG.catalog_candidates(current_catalog(spark, root, buckets))
+        _append_version(IG.merge(el.unionByName(lc), eb.unionByName(bc)), f"{root}/catalog", version)
     finally:
         lines.unpersist()
 
@@ -86,4 +106,11 @@ def start(spark: SparkSession, source: DataFrame, cats: DataFrame, boxes: DataFr
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The current catalog: one row per image and box, with the winning label."""
-    return spark.read.parquet(f"{root}/catalog").select(*IG.CATALOG_COLUMNS)
+    return current_catalog(spark, root).select(*IG.CATALOG_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines of every batch (newest attempt of each batch)."""
+    q = spark.read.parquet(f"{root}/quarantine")
+    newest = q.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return q.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")

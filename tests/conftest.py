@@ -129,3 +129,11 @@ def _close(a, b, places: int = 6) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
     return a == b
+
+
+def latest_run(folder: str) -> str:
+    """The newest run folder a job wrote under ``folder``."""
+    import glob
+    runs = sorted(glob.glob(os.path.join(folder, "run-*")))
+    assert runs, folder
+    return runs[-1]

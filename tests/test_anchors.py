@@ -83,7 +83,10 @@ def test_sweep_written_files_read_back(spark, sf001, tmp_path):
     b = sorted(tuple(r) for r in back.collect())
     assert a == b
     import glob
-    assert len(glob.glob(out + "/k=5/*.txt")) == 1
+    runs = glob.glob(out + "/run-*")
+    assert len(runs) == 2
+    for run in runs:
+        assert all(len(glob.glob(f"{run}/k={k}/*.txt")) == 1 for k in range(1, 11))
 
 
 def test_silhouette_runs(spark, sf001):

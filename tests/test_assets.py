@@ -8,7 +8,7 @@ import math
 
 import pytest
 
-from conftest import assert_same
+from conftest import assert_same, latest_run
 from detectframe.operators import features as FE
 from detectframe.plans import assets as P
 
@@ -33,7 +33,7 @@ def test_write_features_twice_reads_back_once(spark, sf001, tmp_path):
     P.write_features(spark, sf001, out_dir=out)
     back = P.write_features(spark, sf001, out_dir=out)
     assert_same(back, P.WRITE_FEATURES_SQL, sf001)
-    assert sorted(p.split("=")[-1] for p in glob.glob(out + "/model_name=*")) == sorted(
+    assert sorted(p.split("=")[-1] for p in glob.glob(latest_run(out) + "/model_name=*")) == sorted(
         r.model_name for r in back.select("model_name").distinct().collect())
 
 
@@ -42,7 +42,9 @@ def test_box_csv_round_trip(spark, sf001, tmp_path):
     P.write_box_csv(spark, sf001, out_dir=out)
     back = P.write_box_csv(spark, sf001, out_dir=out)
     assert_same(back, P.WRITE_BOX_CSV_SQL, sf001, places=15)
-    for part in glob.glob(out + "/part-*.csv"):
+    parts = glob.glob(latest_run(out) + "/part-*.csv")
+    assert parts
+    for part in parts:
         with open(part, encoding="utf-8") as fh:
             lines = fh.read().splitlines()
         assert sum(1 for x in lines if x.startswith("image_name,")) == 1

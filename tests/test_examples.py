@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from conftest import assert_same
+from conftest import assert_same, latest_run
 from detectframe.plans import targets as P
 
 
 def test_training_examples_match_sql(spark, sf001, tmp_path):
     ex = P.training_examples(spark, sf001, out_dir=str(tmp_path / "ex"))
     assert_same(ex, P.TRAINING_EXAMPLES_SQL, sf001)
-    px = spark.read.parquet(str(tmp_path / "ex" / "pixels")).collect()
+    px = spark.read.parquet(latest_run(str(tmp_path / "ex")) + "/pixels").collect()
     names = {r.image_name for r in ex.select("image_name").distinct().collect()}
     assert all(r.image_name in names and (r.height, r.width) == (288, 288) for r in px)
 

@@ -65,7 +65,7 @@ def test_stream_equals_batch_in_any_arrival_order(spark, tmp_path):
         stream = spark.readStream.schema(LIST_FILES).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
         SD.start(spark, stream, cats, boxes, root).awaitTermination()
         assert _sorted(SD.read_catalog(spark, root)) == want
-    q = spark.read.parquet(root + "/quarantine")
+    q = SD.read_quarantine(spark, root)
     assert {r.reason for r in q.collect()} == {"wrong_field_count", "bad_coordinate", "bad_label"}
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from conftest import assert_same, latest_run
 from detectframe.functions import head as H
 from detectframe.operators import loss as L
 from detectframe.operators import models as M
@@ -87,13 +87,14 @@ def test_fit_head_lowers_the_loss(spark, sf001, tmp_path):
             b[r.col_idx] = r.weight
         else:
             W[r.row_idx, r.col_idx] = r.weight
-    train = spark.read.parquet(out + "/train")
+    run_dir = latest_run(out)
+    train = spark.read.parquet(run_dir + "/train")
     run = P.run_row(spark, sf001)
     anchors = P.run_anchors(spark, sf001, run)
     fitted = M.loss_and_gradient(train, W, b, anchors, C, want_grad=False)[0]
     zero = M.loss_and_gradient(train, np.zeros_like(W), np.zeros_like(b), anchors, C, want_grad=False)[0]
     assert fitted < zero
-    report = sorted(tuple(r) for r in spark.read.parquet(out + "/report").collect())
+    report = sorted(tuple(r) for r in spark.read.parquet(run_dir + "/report").collect())
     assert fitted < report[0][1] and len(report) == 9
     assert all(r[2] is not None for r in report)
 

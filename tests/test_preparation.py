@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from conftest import assert_same, latest_run
 from detectframe.operators import annotations as A
 from detectframe.operators import boxes as B
 from detectframe.plans import preparation as P
@@ -95,8 +95,9 @@ def test_prepare_dataset_writes_and_reruns(spark, sf001, tmp_path):
     P.prepare_dataset(spark, sf001, out_dir=out)
     again = P.prepare_dataset(spark, sf001, out_dir=out)
     assert_same(again, P.PREPARE_DATASET_SQL, sf001)
-    q = spark.read.parquet(out + "/quarantine")
+    run = latest_run(out)
+    q = spark.read.parquet(run + "/quarantine")
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {
         "bad_label", "missing_corner", "missing_photo", "undecodable_photo"}
-    imgs = spark.read.parquet(out + "/images").collect()
+    imgs = spark.read.parquet(run + "/images").collect()
     assert imgs and all((r.height, r.width) == (608, 608) for r in imgs)
