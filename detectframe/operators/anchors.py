@@ -3,7 +3,8 @@
 Points are box sizes ``(width_x, width_y)``.  Anchor sets are tiny (at most a
 few dozen sizes), so they travel inside the plan as literal arrays: assigning a
 point is a projection (``array_min`` over its distances to every anchor, ties to
-the lower index), and one k-means pass is one aggregation with k groups.  Only
+the lower index), and one k-means pass is one global aggregation of per-center
+sums.  Only
 the k centers of each pass come back to the driver.
 """
 
@@ -82,14 +83,21 @@ def _order(centers: list[tuple[float, float, int]]) -> list[tuple[float, float,
 
 
 def _lloyd_pass(points: DataFrame, centers: list[tuple[float, float]]) -> list[tuple[int, float, float, int, float]]:
-    """One assignment + mean pass: ``(anchor_idx, mean_w, mean_h, n_points, sse)`` per non-empty center."""
+    """One assignment + mean pass: ``(anchor_idx, mean_w, mean_h, n_points, sse)`` per non-empty center.
+
+    One global aggregation with a sum per center (k is small), so a pass is a
+    single stage of partial sums and a one-row merge, without a shuffle.
+    """
     n = nearest_anchor(F.col("width_x"), F.col("width_y"), _anchor_array(centers))
-    rows = (points.select("width_x", "width_y", n.alias("n"))
-            .groupBy(F.col("n")["anchor_idx"].alias("anchor_idx"))
-            .agg(F.avg("width_x").alias("w"), F.avg("width_y").alias("h"), F.count(F.lit(1)).alias("n"),
-                 F.sum(F.col("n")["squared_distance"]).alias("sse"))
-            .collect())
-    return sorted((r.anchor_idx, r.w, r.h, r.n, r.sse) for r in rows)
+    x = points.select("width_x", "width_y", n["anchor_idx"].alias("_i"), n["squared_distance"].alias("_d"))
+    aggs = []
+    for i in range(len(centers)):
+        hit = F.col("_i") == i
+        aggs += [F.sum(F.when(hit, F.col("width_x"))).alias(f"w{i}"), F.sum(F.when(hit, F.col("width_y"))).alias(f"h{i}"),
+                 F.count(F.when(hit, 1)).alias(f"n{i}"), F.sum(F.when(hit, F.col("_d"))).alias(f"s{i}")]
+    r = x.agg(*aggs).first()
+    return [(i, r[f"w{i}"] / r[f"n{i}"], r[f"h{i}"] / r[f"n{i}"], r[f"n{i}"], r[f"s{i}"])
+            for i in range(len(centers)) if r[f"n{i}"]]
 
 
 def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float] | None:

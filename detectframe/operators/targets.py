@@ -96,26 +96,29 @@ def sparse_targets(encoded: DataFrame, grid_w: int = 9, n_anchors: int = N_ANCHO
 
 
 def densify_targets(encoded: DataFrame, grid_h: int = 9, grid_w: int = 9, n_anchors: int = N_ANCHORS,
-                    n_classes: int = N_CLASSES) -> DataFrame:
+                    n_classes: int = N_CLASSES, keep_tensor: bool = True) -> DataFrame:
     """One dense, zero-filled FLOAT tensor per image, the cell's vector copied to every anchor.
 
     The occupied cells of an image (at most ``grid_h * grid_w``, a fixed bound)
     are grouped into one row; the tensor is then filled with NumPy inside Arrow
     batches.  Adds ``n_values``, ``n_nonzero`` and ``checksum = sum((index + 1)
-    * value)`` (in double, over the FLOAT values).
+    * value)`` (in double, over the FLOAT values).  With ``keep_tensor`` false
+    the tensor is built and summarized inside the task but not returned.
     """
     depth = 5 + n_classes
     size = grid_h * grid_w * n_anchors * depth
     cells = (encoded.select("image_name", F.struct((F.col("cell_y") * grid_w + F.col("cell_x")).cast("int").alias("k"),
                                                    F.col("vector").alias("v")).alias("e"))
              .groupBy("image_name").agg(F.collect_list("e").alias("cells")))
-    schema = T.StructType([T.StructField("image_name", T.StringType()),
-                           T.StructField("tensor", T.ArrayType(T.FloatType())),
-                           T.StructField("n_values", T.IntegerType()), T.StructField("n_nonzero", T.IntegerType()),
-                           T.StructField("checksum", T.DoubleType())])
-    arrow = pa.schema([pa.field("image_name", pa.string()), pa.field("tensor", pa.list_(pa.float32())),
-                       pa.field("n_values", pa.int32()), pa.field("n_nonzero", pa.int32()),
-                       pa.field("checksum", pa.float64())])
+    fields = [T.StructField("image_name", T.StringType()), T.StructField("tensor", T.ArrayType(T.FloatType())),
+              T.StructField("n_values", T.IntegerType()), T.StructField("n_nonzero", T.IntegerType()),
+              T.StructField("checksum", T.DoubleType())]
+    if not keep_tensor:
+        fields = [f for f in fields if f.name != "tensor"]
+    schema = T.StructType(fields)
+    kinds = {"image_name": pa.string(), "tensor": pa.list_(pa.float32()), "n_values": pa.int32(),
+             "n_nonzero": pa.int32(), "checksum": pa.float64()}
+    arrow = pa.schema([pa.field(f.name, kinds[f.name]) for f in fields])
     weights = np.arange(1, size + 1, dtype=np.float64)
 
     def run(batches):
@@ -126,12 +129,14 @@ def densify_targets(encoded: DataFrame, grid_h: int = 9, grid_w: int = 9, n_anch
                 for e in entries:
                     dense[i, e["k"], :, :] = np.asarray(e["v"], np.float32)
             flat = dense.reshape(len(names), size)
-            offsets = pa.array(np.arange(0, (len(names) + 1) * size, size, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(flat.ravel())),
-                 pa.array([size] * len(names), pa.int32()),
-                 pa.array(np.count_nonzero(flat, axis=1).astype(np.int32)),
-                 pa.array(flat.astype(np.float64) @ weights)], schema=arrow)
+            cols = {"image_name": pa.array(names, pa.string()),
+                    "n_values": pa.array([size] * len(names), pa.int32()),
+                    "n_nonzero": pa.array(np.count_nonzero(flat, axis=1).astype(np.int32)),
+                    "checksum": pa.array(flat.astype(np.float64) @ weights)}
+            if keep_tensor:
+                offsets = pa.array(np.arange(0, (len(names) + 1) * size, size, dtype=np.int32))
+                cols["tensor"] = pa.ListArray.from_arrays(offsets, pa.array(flat.ravel()))
+            yield pa.RecordBatch.from_arrays([cols[n] for n in arrow.names], schema=arrow)
     return cells.mapInArrow(run, schema)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from detectframe.operators import catalog as C
 from detectframe.operators.ordering import range_bucket
-from detectframe.plans.preparation import prepared_boxes
+from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE
 from detectframe.sources.lists import read_annotation_list as parse_list_files
 from detectframe.sources.tables import Tables
@@ -112,7 +112,7 @@ SELECT (SELECT count(*) FROM category_list) + row_number() OVER (ORDER BY delive
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_SEED) -> DataFrame:
     """70/20/10 split of prepared images, stratified by the class of their first object."""
-    units = C.split_units(prepared_boxes(spark, data_dir))
+    units = C.split_units(prepared_checkpoint(spark, data_dir))
     return C.stratified_split(units, seed)
 
 

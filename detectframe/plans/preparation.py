@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from detectframe.operators import annotations as A
 from detectframe.operators import boxes as B
 from detectframe.plans.sql import PREPARED_CTE, TOP_CATEGORIES_CTE, key_sql
-from detectframe.session import output_path
+from detectframe.session import output_path, work_dir
 from detectframe.sources.tables import Tables
 
 
@@ -23,6 +23,17 @@ def prepared_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.prepare_boxes(t.category_list, t.box_list, t.photo_files)
 
 
+def prepared_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared center boxes computed once and saved as a reliable checkpoint.
+
+    For jobs that read the prepared boxes in several branches (splits, targets,
+    pairs): the preparation plan (joins and position numbering) then runs once,
+    and the lineage below the checkpoint is cut.
+    """
+    work_dir(spark)
+    return prepared_boxes(spark, data_dir).checkpoint()
+
+
 PREPARED_BOXES_SQL = f"WITH {PREPARED_CTE} SELECT * FROM prepared"
 
 
@@ -225,7 +236,7 @@ FROM prepared
 
 def box_iou(spark: SparkSession, data_dir: str, extent: float = 13) -> DataFrame:
     """Areas, intersection and IoU of every ordered pair of objects in one image."""
-    return B.box_iou(prepared_boxes(spark, data_dir), extent)
+    return B.box_iou(prepared_checkpoint(spark, data_dir), extent)
 
 
 BOX_IOU_SQL = f"""

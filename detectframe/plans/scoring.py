@@ -25,7 +25,7 @@ from detectframe.functions import activations as ACT
 from detectframe.functions.keys import normalize_key
 from detectframe.operators import loss as L
 from detectframe.operators import predictions as PR
-from detectframe.plans.preparation import prepared_boxes
+from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE, key_sql
 from detectframe.session import output_path
 from detectframe.sources import anchors as AN
@@ -64,7 +64,7 @@ def evaluated_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack",
     """Each output decoded, matched and marked in its own row (see ``loss.evaluate_outputs``)."""
     o = scoped_outputs(spark, data_dir, scope)
     if truth is None:
-        truth = L.truth_cells(prepared_boxes(spark, data_dir), _grids(o))
+        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(o))
     return L.evaluate_outputs(L.attach_truth(o, truth), keep=KEEP)
 
 
@@ -129,7 +129,7 @@ def validate_raw_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with the truth of its own cell, or NULL truth."""
     o = scoped_outputs(spark, data_dir, "unpack")
-    truth = L.truth_cells(prepared_boxes(spark, data_dir), _grids(o))
+    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(o))
     j = L.attach_truth(o, truth)
     g, a = F.col("grid"), F.col("n_anchors")
     tmap = F.map_from_entries(F.transform("cells", lambda c: F.struct(
@@ -196,7 +196,7 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     "expected_length", "actual_length")
      .write.mode("errorifexists").parquet(f"{root}/quarantine"))
     scoped = checked.where(F.col("length_ok") & ~F.col("has_nan") & F.col("anchors_ok"))
-    L.truth_cells(prepared_boxes(spark, data_dir), _grids(scoped)).write.mode("errorifexists").parquet(f"{root}/truth")
+    L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(scoped)).write.mode("errorifexists").parquet(f"{root}/truth")
     truth = spark.read.parquet(f"{root}/truth")
     evaluated = L.evaluate_outputs(L.attach_truth(scoped, truth), keep=KEEP)
     losses = L.output_losses(evaluated, keep=KEEP)
