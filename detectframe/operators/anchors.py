@@ -4,8 +4,7 @@ Points are box sizes ``(width_x, width_y)``.  Anchor sets are tiny (at most a
 few dozen sizes), so they travel inside the plan as literal arrays: assigning a
 point is a projection (``array_min`` over its distances to every anchor, ties to
 the lower index), and one k-means pass is one global aggregation of per-center
-sums.  Only
-the k centers of each pass come back to the driver.
+sums.  Only the k centers of each pass come back to the driver.
 """
 
 from __future__ import annotations

@@ -70,6 +70,19 @@ def cell_targets(prepared: DataFrame, grid: int | Column, keys: Sequence[str] =
                           "category_label")
 
 
+def target_report(prepared: DataFrame, grid: int | Column) -> DataFrame:
+    """Objects that do not become targets: ``dropped_negative`` (a negative center or size)
+    and ``lost_to_collision`` (another object of the same cell wins), as ``reason, n_objects``."""
+    negative = ((F.col("center_x") < 0) | (F.col("center_y") < 0)
+                | (F.col("width_x") < 0) | (F.col("width_y") < 0))
+    cells = assign_grid_cells(targetable(prepared), grid, grid)
+    lost = resolve_cell_collisions(cells).agg(F.sum(F.col("n_objects") - 1).alias("n"))
+    dropped = prepared.agg(F.count(F.when(negative, 1)).alias("n"))
+    return (dropped.select(F.lit("dropped_negative").alias("reason"), F.col("n").cast("long").alias("n_objects"))
+            .unionByName(lost.select(F.lit("lost_to_collision").alias("reason"),
+                                     F.coalesce("n", F.lit(0)).cast("long").alias("n_objects"))))
+
+
 def encode_targets(targets: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Target vector per occupied cell: center, root sizes, confidence 1, one-hot class."""
     one_hot = F.transform(F.sequence(F.lit(1), F.lit(n_classes)),

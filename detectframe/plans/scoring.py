@@ -46,9 +46,10 @@ def layout_outputs(spark: SparkSession, data_dir: str, with_anchors: bool = True
     return PR.with_layout(t.raw_outputs, layout)
 
 
-def _grids(outputs: DataFrame) -> list[int]:
-    """Grid sizes in use: a handful of values, one per distinct run input size."""
-    return [r.grid for r in outputs.select("grid").distinct().collect()]
+def _grids(spark: SparkSession, data_dir: str) -> list[int]:
+    """Grid sizes of the runs: a handful of values, read from the small runs table."""
+    runs = PR.run_layout(Tables(spark, data_dir).runs)
+    return [r.grid for r in runs.select("grid").distinct().collect()]
 
 
 def scoped_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack") -> DataFrame:
@@ -64,7 +65,7 @@ def evaluated_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack",
     """Each output decoded, matched and marked in its own row (see ``loss.evaluate_outputs``)."""
     o = scoped_outputs(spark, data_dir, scope)
     if truth is None:
-        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(o))
+        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir))
     return L.evaluate_outputs(L.attach_truth(o, truth), keep=KEEP)
 
 
@@ -129,7 +130,7 @@ def validate_raw_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with the truth of its own cell, or NULL truth."""
     o = scoped_outputs(spark, data_dir, "unpack")
-    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(o))
+    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir))
     j = L.attach_truth(o, truth)
     g, a = F.col("grid"), F.col("n_anchors")
     tmap = F.map_from_entries(F.transform("cells", lambda c: F.struct(
@@ -188,15 +189,10 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
     NaN, with the reason) and ``losses`` (one row per scored output).
     """
     root = output_path(spark, "score_detections", out_dir)
+    scoring_quarantine(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/quarantine")
     checked = PR.output_checks(layout_outputs(spark, data_dir))
-    bad = F.array_compact(F.array(F.when(~F.col("length_ok"), F.lit("wrong_length")),
-                                  F.when(F.col("has_nan"), F.lit("nan_value")),
-                                  F.when(~F.col("anchors_ok"), F.lit("no_anchors"))))
-    (checked.select("output_id", "run_id", "image_name", "epoch", F.explode(bad).alias("reason"),
-                    "expected_length", "actual_length")
-     .write.mode("errorifexists").parquet(f"{root}/quarantine"))
     scoped = checked.where(F.col("length_ok") & ~F.col("has_nan") & F.col("anchors_ok"))
-    L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(scoped)).write.mode("errorifexists").parquet(f"{root}/truth")
+    L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).write.mode("errorifexists").parquet(f"{root}/truth")
     truth = spark.read.parquet(f"{root}/truth")
     evaluated = L.evaluate_outputs(L.attach_truth(scoped, truth), keep=KEEP)
     losses = L.output_losses(evaluated, keep=KEEP)
@@ -206,6 +202,21 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "cat_loss", "total_loss")
 
 
+def scoring_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw outputs the scoring job leaves out, with the reason and both lengths.
+
+    Reasons: ``wrong_length`` (the flat output does not fit the run's layout),
+    ``nan_value`` (a NaN anywhere in it), ``no_anchors`` (the run's anchor file
+    gives fewer anchors than the run uses).  An output can have several.
+    """
+    checked = PR.output_checks(layout_outputs(spark, data_dir))
+    bad = F.array_compact(F.array(F.when(~F.col("length_ok"), F.lit("wrong_length")),
+                                  F.when(F.col("has_nan"), F.lit("nan_value")),
+                                  F.when(~F.col("anchors_ok"), F.lit("no_anchors"))))
+    return checked.select("output_id", "run_id", "image_name", "epoch", F.explode(bad).alias("reason"),
+                          "expected_length", "actual_length")
+
+
 def per_category_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss contributions of responsible slots per run and true category."""
     return L.category_breakdown(matched_slots(spark, data_dir))
@@ -433,6 +444,16 @@ SELECT run_id, epoch, count(*) AS n_images, sum(loc_loss) AS loc_loss, sum(conf_
 FROM losses GROUP BY run_id, epoch
 """
 
+SCORING_QUARANTINE_SQL = f"""
+WITH {SLOTS_CTE},
+o AS (SELECT o.*, CAST(l.grid * l.grid * l.na * l.depth AS INTEGER) AS expected_length,
+             CAST(len(o.output) AS INTEGER) AS actual_length FROM outs o JOIN layout l USING (run_id)),
+r AS (SELECT output_id, run_id, image_name, epoch, expected_length, actual_length, unnest([
+        CASE WHEN NOT length_ok THEN 'wrong_length' END, CASE WHEN has_nan THEN 'nan_value' END,
+        CASE WHEN NOT anchors_ok THEN 'no_anchors' END]) AS reason FROM o)
+SELECT output_id, run_id, image_name, epoch, reason, expected_length, actual_length FROM r WHERE reason IS NOT NULL
+"""
+
 PER_CATEGORY_LOSS_SQL = f"""
 WITH {MATCH_CTE}
 SELECT run_id, category_label, count(*) AS n_slots,

@@ -24,6 +24,7 @@ CASES = [
     ("score_detections", P.score_detections, P.SCORE_DETECTIONS_SQL),
     ("per_category_loss", P.per_category_loss, P.PER_CATEGORY_LOSS_SQL),
     ("anchor_usage", P.anchor_usage, P.ANCHOR_USAGE_SQL),
+    ("scoring_quarantine", P.scoring_quarantine, P.SCORING_QUARANTINE_SQL),
 ]
 
 

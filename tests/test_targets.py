@@ -16,6 +16,7 @@ CASES = [
     ("densify_targets", P.densify_targets, P.DENSIFY_TARGETS_SQL),
     ("collision_report", P.collision_report, P.COLLISION_REPORT_SQL),
     ("training_targets", P.training_targets, P.TRAINING_TARGETS_SQL),
+    ("training_target_report", P.training_target_report, P.TRAINING_TARGET_REPORT_SQL),
 ]
 
 
