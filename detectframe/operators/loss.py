@@ -164,7 +164,21 @@ def evaluate_outputs(outputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             F.transform(s["e"], lambda x: x / s["tot"]).alias("class_probs"))
 
     stage2 = cells_stage(cells_stage(cells_stage(cells_stage(stage1, sig), window), sizes), decoded)
-    stage2 = stage2.drop("anchor_w", "anchor_h")
+    return match_cells(stage2.drop("anchor_w", "anchor_h"), keep)
+
+
+def match_cells(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Overlap, responsibility and ties for decoded occupied cells (stages 3 and 4).
+
+    Input rows: ``output_id``, ``keep`` columns, ``grid``, ``conf_all`` and
+    ``cells`` whose ``slots`` hold anchor_idx, pred_x, pred_y, pred_sqrt_w,
+    pred_sqrt_h, pred_conf and class_probs.
+    """
+    G = F.col("grid")
+    keep = list(keep)
+
+    def truth(c: Column) -> list[Column]:
+        return [c[f].alias(f) for f in CELL_FIELDS]
 
     def with_iou(c: Column, s: Column) -> Column:
         box = [s["pred_x"], s["pred_y"], s["pred_sqrt_w"], s["pred_sqrt_h"]]
@@ -175,7 +189,7 @@ def evaluate_outputs(outputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                                                    "pred_sqrt_h", "pred_conf", "class_probs"]],
                         iou.alias("iou"), nan_box.alias("nan_box"))
 
-    stage3 = stage2.select(
+    stage3 = decoded.select(
         "output_id", *keep, "grid", "conf_all",
         F.transform("cells", lambda c: F.struct(
             *truth(c), F.transform(c["slots"], lambda s: with_iou(c, s)).alias("slots"))).alias("cells"))
