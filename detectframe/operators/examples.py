@@ -1,9 +1,9 @@
 """Training examples as the trainer consumes them: batches per split and epoch, multi-scale rounds.
 
 Images of a split are ordered by name and cut into consecutive batches.  The
-position of an image within its split is computed with ``dense_position`` over
-fixed-length name prefixes (a monotone bucketing of the order), so a split is
-never numbered in a single task.  Targets travel per image as an array of its
+position of an image within its split is computed with ``sorted_position``
+over sampled name ranges, so a split is never numbered in a single task, even
+when most names share a long prefix.  Targets travel per image as an array of its
 occupied cells (at most grid x grid), and pixels are attached by key only.
 """
 
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from detectframe.functions import pixels as PX
 from detectframe.operators import images as I
-from detectframe.operators.ordering import dense_position
+from detectframe.operators.ordering import sorted_position
 
 CELL_COLUMNS = ["cell_y", "cell_x", "center_x", "center_y", "sqrt_w", "sqrt_h", "category_label"]
-NAME_PREFIX = 32
 
 # Multi-scale schedule: the first round's input size and epochs, later rounds' epochs,
 # and the sizes later rounds draw from.
@@ -42,7 +41,7 @@ def training_examples(targets: DataFrame, batch_size: int, epochs: int = 2,
                       splits: tuple[str, ...] = ("train", "valid")) -> DataFrame:
     """Per epoch, split and image: its batch and its target cells.  Batches repeat every epoch."""
     imgs = image_cells(targets.where(F.col("split").isin(list(splits))))
-    pos = dense_position(imgs, ["split"], ["image_name"], F.substring("image_name", 1, NAME_PREFIX), "_p")
+    pos = sorted_position(imgs, ["split"], ["image_name"], "_p")
     return pos.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "split",
                       F.floor(F.col("_p") / batch_size).cast("int").alias("batch_idx"),
                       "image_name", "n_cells", "cells")

@@ -58,3 +58,16 @@ def test_split_laws(spark):
     assert solo.split == "train"
     n1 = [r for r in rows if r.category_label == 2]
     assert sum(r.split == "test" for r in n1) == (len(n1) + 5) // 10
+
+
+def test_sorted_position_with_shared_prefixes(spark):
+    from detectframe.operators.ordering import sorted_position
+    # Made-up names: most share one long prefix, as a single huge folder would.
+    names = [f"/a_very_long_folder_name_shared_by_most_images/img_{i:05d}" for i in range(500)]
+    names += [f"/b/img_{i:03d}" for i in range(37)]
+    rows = [(("train" if i % 3 else "valid"), n) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "split string, image_name string").repartition(7)
+    got = sorted_position(df, ["split"], ["image_name"], "p", n_ranges=5).collect()
+    for split in ("train", "valid"):
+        mine = sorted((r.image_name, r.p) for r in got if r.split == split)
+        assert [p for _, p in mine] == list(range(len(mine)))
