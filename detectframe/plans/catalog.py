@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectframe.operators import catalog as C
-from detectframe.operators.ordering import range_bucket
 from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE
 from detectframe.sources.lists import read_annotation_list as parse_list_files
@@ -83,8 +82,9 @@ def union_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     files = t.list_files
     parsed = (parse_list_files(files).where((F.col("kind") == "category") & F.col("parsed"))
               .join(files.select("file_name", "delivered_at"), "file_name"))
-    bucket = range_bucket("_t", 3600)
-    parsed = parsed.withColumn("_t", F.unix_seconds("delivered_at"))
+    # Buckets follow the right side's order (delivery, file, line range), so a
+    # single large delivery is still numbered in many parallel pieces.
+    bucket = F.struct("delivered_at", "file_name", F.floor(F.col("line_number") / 65536).alias("_r"))
     return C.union_catalogs(t.category_list, parsed, "line_no",
                             ["delivered_at", "file_name", "line_number"], bucket)
 
