@@ -46,18 +46,28 @@ def join_annotations(cats: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Repeated names multiply; a row without a partner appears once with the
     other side NULL.  ``match_status`` says which side(s) a row came from.
+    Built as an inner join plus one anti join per side rather than as one full
+    outer join: those joins let adaptive execution split a name that holds a
+    large share of either list, which a full outer join cannot.
     """
     c = cats.select(F.col("image_name").alias("c_name"), "category_label",
                     F.col("line_no").alias("category_line_no"))
     b = boxes.select(F.col("image_name").alias("b_name"), "x_1", "y_1", "x_2", "y_2",
                      F.col("line_no").alias("box_line_no"))
-    j = c.join(b, c.c_name == b.b_name, "full")
-    status = (F.when(F.col("category_line_no").isNotNull() & F.col("box_line_no").isNotNull(), "both")
-              .when(F.col("category_line_no").isNotNull(), "category_only")
-              .otherwise("box_only"))
-    return j.select(F.coalesce("c_name", "b_name").alias("image_name"), "category_line_no",
-                    "box_line_no", "category_label", "x_1", "y_1", "x_2", "y_2",
-                    status.alias("match_status"))
+    box_cols = ["x_1", "y_1", "x_2", "y_2", "box_line_no"]
+    both = (c.join(b, c.c_name == b.b_name, "inner")
+            .select(F.col("c_name").alias("image_name"), "category_line_no", "box_line_no", "category_label",
+                    *box_cols[:4], F.lit("both").alias("match_status")))
+    c_only = (c.join(b.select("b_name"), c.c_name == b.b_name, "left_anti")
+              .select(F.col("c_name").alias("image_name"), "category_line_no",
+                      F.lit(None).cast("long").alias("box_line_no"), "category_label",
+                      *[F.lit(None).cast("int").alias(x) for x in box_cols[:4]],
+                      F.lit("category_only").alias("match_status")))
+    b_only = (b.join(c.select("c_name"), b.b_name == c.c_name, "left_anti")
+              .select(F.col("b_name").alias("image_name"), F.lit(None).cast("long").alias("category_line_no"),
+                      "box_line_no", F.lit(None).cast("int").alias("category_label"), *box_cols[:4],
+                      F.lit("box_only").alias("match_status")))
+    return both.unionByName(c_only).unionByName(b_only)
 
 
 def _prepared_pairs(cats: DataFrame, boxes: DataFrame, photos: DataFrame,
