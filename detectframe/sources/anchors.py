@@ -79,7 +79,7 @@ def write_anchor_sets(sets: DataFrame, folder: str, group_col: str = "k") -> Non
 
 def read_anchor_sets(spark: SparkSession, folder: str, group_col: str = "k") -> DataFrame:
     """Read back sets written by ``write_anchor_sets``: ``k, anchor_idx, anchor_w, anchor_h``."""
-    files = spark.read.option("wholetext", True).text(folder)
+    files = spark.read.text(folder, wholetext=True)
     parsed = read_anchors(files.select(F.col(group_col).cast("string").alias("file_name"),
                                        F.col("value").alias("content")))
     return parsed.where(F.col("valid")).select(F.col("file_name").cast("int").alias(group_col), "anchor_idx",
@@ -88,6 +88,5 @@ def read_anchor_sets(spark: SparkSession, folder: str, group_col: str = "k") ->
 
 def read_anchor_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every anchor text file of a folder as ``(file_name, content)`` rows."""
-    return (spark.read.option("wholetext", True).text(folder)
-            .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-                    F.col("value").alias("content")))
+    return (spark.read.text(folder, wholetext=True)
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))

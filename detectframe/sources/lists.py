@@ -82,7 +82,7 @@ def read_annotation_list(files: DataFrame) -> DataFrame:
 
 def read_list_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read list files from a folder (one text per file) and parse them as ``kind``."""
-    texts = (spark.read.option("wholetext", True).text(path)
-             .select(F.input_file_name().alias("file_name"), F.col("value").alias("content"),
+    texts = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"),
                      F.lit(kind).alias("kind")))
     return read_annotation_list(texts)
