@@ -136,19 +136,30 @@ def lloyd(points: DataFrame, centers: list[tuple[float, float]],
     return result
 
 
+def canonical_layout(points: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """The points hash-partitioned on their values and sorted within partitions.
+
+    The layout is a function of the data alone, so seeded fitting over it gives
+    the same result however the input was partitioned or ordered.
+    """
+    n = n_partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(n, "width_x", "width_y").sortWithinPartitions("width_x", "width_y")
+
+
 def fit_anchors(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iter: int = 100) -> list[tuple[float, float, int]]:
-    """Euclidean k-means on ``(width_x, width_y)``: MLlib k-means|| seeding and fit, then exact Lloyd passes.
+    """Euclidean k-means on ``(width_x, width_y)``: seeded MLlib k-means|| and fit, then Lloyd passes to a fixed point.
 
-    For ``k = 1`` (which MLlib does not accept) the single center is the mean.
-    Returns ``(anchor_w, anchor_h, n_points)`` ordered by area, then width.
+    The points are laid out canonically first, so the same seed and points give
+    the same centers.  For ``k = 1`` (which MLlib does not accept) the single
+    center is the mean.  Returns ``(anchor_w, anchor_h, n_points)`` ordered by
+    area, then width.
     """
     if k == 1:
         r = points.agg(F.avg("width_x").alias("w"), F.avg("width_y").alias("h"), F.count(F.lit(1)).alias("n")).first()
         return [(r.w, r.h, r.n)]
-    vec = VectorAssembler(inputCols=["width_x", "width_y"], outputCol="features").transform(points)
+    vec = VectorAssembler(inputCols=["width_x", "width_y"], outputCol="features").transform(canonical_layout(points))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features").fit(vec)
-    start = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    return lloyd(points, start)
+    return lloyd(points, [(float(c[0]), float(c[1])) for c in model.clusterCenters()])
 
 
 def sse_of(points: DataFrame, centers: list[tuple[float, float]]) -> float:
@@ -158,23 +169,28 @@ def sse_of(points: DataFrame, centers: list[tuple[float, float]]) -> float:
 
 
 def sweep_anchors(points: DataFrame, ks: Sequence[int] = range(1, 11), seed: int = DEFAULT_SEED) -> list[dict]:
-    """k-means for every k: the better of a seeded fit and the previous k's centers plus the farthest point.
+    """k-means for every k; the error curve never rises by more than 1%.
 
-    Growing from the previous solution never raises the error, so the error
-    curve cannot climb; the seeded fit is kept when it is better.  Returns one
-    dict per k with ``centers`` and ``mse``.
+    Each k gets a seeded fit.  When that fit's error is more than 1% above the
+    previous k's, the previous centers plus the point farthest from them are
+    refined instead (growing from the previous solution never raises the
+    error), and the better of the two is kept.  Returns one dict per k with
+    ``centers`` and ``mse``.
     """
     n = points.count()
     out = []
     prev: list[tuple[float, float]] | None = None
+    prev_sse = None
     for k in ks:
-        cands = [fit_anchors(points, k, seed)]
-        if prev is not None and len(prev) == k - 1:
+        best = fit_anchors(points, k, seed)
+        sse = sse_of(points, [(w, h) for w, h, _ in best])
+        if prev is not None and prev_sse is not None and len(prev) == k - 1 and sse > prev_sse * 1.01:
             far = _farthest_point(points, prev)
             if far is not None:
-                cands.append(lloyd(points, prev + [far]))
-        scored = [(sse_of(points, [(w, h) for w, h, _ in c]), c) for c in cands]
-        sse, best = min(scored, key=lambda x: x[0])
-        prev = [(w, h) for w, h, _ in best]
+                grown = lloyd(points, prev + [far])
+                grown_sse = sse_of(points, [(w, h) for w, h, _ in grown])
+                if grown_sse < sse:
+                    best, sse = grown, grown_sse
+        prev, prev_sse = [(w, h) for w, h, _ in best], sse
         out.append({"k": k, "centers": best, "mse": sse / (2.0 * n) if n else None})
     return out

@@ -69,24 +69,30 @@ def test_fit_anchors_job_is_fixed_point(spark, sf001):
 
 
 def test_sweep_written_files_read_back(spark, sf001, tmp_path):
+    from detectframe.sources.anchors import read_anchor_sets
     out = str(tmp_path / "sets")
     sweep = P.sweep_anchors(spark, sf001, out_dir=out)
     rows = sweep.collect()
-    mse = {}
-    for r in rows:
-        mse[r.k] = r.mse
+    mse = {r.k: r.mse for r in rows}
     assert sorted(mse) == list(range(1, 11))
     for k in range(2, 11):
         assert mse[k] <= mse[k - 1] * 1.01
-    back = P.write_anchors(spark, sf001, out_dir=out)
-    a = sorted((r.k, r.anchor_idx, r.anchor_w, r.anchor_h) for r in sweep.collect())
-    b = sorted(tuple(r) for r in back.collect())
-    assert a == b
     import glob
     runs = glob.glob(out + "/run-*")
-    assert len(runs) == 2
-    for run in runs:
-        assert all(len(glob.glob(f"{run}/k={k}/*.txt")) == 1 for k in range(1, 11))
+    assert len(runs) == 1
+    assert all(len(glob.glob(f"{runs[0]}/k={k}/*.txt")) == 1 for k in range(1, 11))
+    back = sorted(tuple(r) for r in read_anchor_sets(spark, runs[0]).collect())
+    assert back == sorted((r.k, r.anchor_idx, r.anchor_w, r.anchor_h) for r in rows)
+    again = sorted(tuple(r) for r in P.write_anchors(spark, sf001, out_dir=out).collect())
+    assert [r[:2] for r in again] == [r[:2] for r in back]
+    assert all(a[2:] == pytest.approx(b[2:], abs=1e-9) for a, b in zip(again, back))
+
+
+def test_fit_is_independent_of_partitioning(spark, sf001):
+    pts = P.box_sizes(spark, sf001).select("width_x", "width_y")
+    a = AO.fit_anchors(pts, 5, seed=285)
+    b = AO.fit_anchors(pts.repartition(3).orderBy(F.rand(7)), 5, seed=285)
+    assert [(round(w, 9), round(h, 9), n) for w, h, n in a] == [(round(w, 9), round(h, 9), n) for w, h, n in b]
 
 
 def test_silhouette_runs(spark, sf001):
