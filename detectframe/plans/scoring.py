@@ -65,7 +65,8 @@ def evaluated_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack",
     """Each output decoded, matched and marked in its own row (see ``loss.evaluate_outputs``)."""
     o = scoped_outputs(spark, data_dir, scope)
     if truth is None:
-        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir))
+        # Saved once: its size is checked before the join, which then reads the same copy.
+        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).checkpoint()
     return L.evaluate_outputs(L.attach_truth(o, truth), keep=KEEP)
 
 
@@ -130,7 +131,7 @@ def validate_raw_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with the truth of its own cell, or NULL truth."""
     o = scoped_outputs(spark, data_dir, "unpack")
-    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir))
+    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).checkpoint()
     j = L.attach_truth(o, truth)
     g, a = F.col("grid"), F.col("n_anchors")
     tmap = F.map_from_entries(F.transform("cells", lambda c: F.struct(
