@@ -78,8 +78,15 @@ def grid_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.grid_slots(layout_outputs(spark, data_dir, with_anchors=False))
 
 
-def unpack_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each output of the right length as one row per slot with raw box, confidence and class logits."""
+def unpack_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each output of the right length as one row per slot with raw box, confidence and class logits.
+
+    Outputs left out for a wrong length are reported: written with both lengths
+    as ``rejected`` into a new run folder under ``out_dir`` (default
+    ``<work dir>/unpack_predictions``).
+    """
+    root = output_path(spark, "unpack_predictions", out_dir)
+    unpack_rejections(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/rejected")
     slots = PR.unpack_predictions(layout_outputs(spark, data_dir, with_anchors=False))
     return slots.select("output_id", "cell_y", "cell_x", "anchor_idx", "t_x", "t_y", "t_w", "t_h",
                         "t_conf", "class_logits")

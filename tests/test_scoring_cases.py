@@ -88,3 +88,11 @@ def test_extreme_sigmoid_and_softmax(spark):
                   ACT.softmax(F.col("l")).alias("p")).first()
     assert (r.lo, r.hi) == (0.0, 1.0)
     assert list(r.p) == [0.0, 0.0, 1.0]
+
+
+def test_unpack_reports_wrong_lengths(spark, dirty_dir, tmp_path):
+    from conftest import latest_run
+    out = str(tmp_path / "unpack")
+    P.unpack_predictions(spark, dirty_dir, out_dir=out)
+    rejected = spark.read.parquet(latest_run(out) + "/rejected").collect()
+    assert [(r.output_id, r.actual_length) for r in rejected] == [(102, 100)]
