@@ -8,7 +8,6 @@ and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from detectframe.operators import annotations as A
 from detectframe.operators import boxes as B
