@@ -73,11 +73,12 @@ def notice_matches(rows: DataFrame, notices: Mapping[str, str], containment: flo
     rarest = Window.partitionBy("label").orderBy(F.coalesce("n_lines", F.lit(0)), "word")
     prefix = (words.join(frequency, "word", "left").withColumn("position", F.row_number().over(rarest) - 1)
               .where(F.col("position") <= F.col("size") - F.col("need")).select("label", "word", "position", "need", "size"))
-    shared = (lines.where(F.size("held") >= least).withColumn("word", F.explode("held")).join(prefix, "word")
+    # Both tables below hold the notices given, a few rows each.
+    shared = (lines.where(F.size("held") >= least).withColumn("word", F.explode("held")).join(F.broadcast(prefix), "word")
               .where((F.size("held") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need"))))
     pairs = shared.groupBy("doc_id", "text_key", "line", "held", "label").agg(F.count("*").alias("n_shared"))
     share = F.size(F.array_intersect("held", "notice_words")) / F.size("notice_words")
-    return (pairs.join(stored, "label").withColumn("share", share).where(F.size(F.array_intersect("held", "notice_words")) >= F.col("need"))
+    return (pairs.join(F.broadcast(stored), "label").withColumn("share", share).where(F.size(F.array_intersect("held", "notice_words")) >= F.col("need"))
             .groupBy("doc_id", "text_key", "label").agg(F.max("share").alias("share")))
 
 
