@@ -1,0 +1,104 @@
+"""Sorted suffixes of many strings, built column by column.
+
+Each round adds one symbol of every string, from the last to the first: the suffixes that have grown by
+it are put in their places among all shorter ones.  Only the Burrows-Wheeler transform is kept, that is
+the symbol before each suffix, in a file read and written front to back; a place follows from counts of
+symbols alone.  So memory stays bounded however much text a collection holds.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from typing import IO
+
+import numpy as np
+
+END, GAP = 255, 254         # bytes that UTF-8 never uses: a string's end, and a symbol not yet known
+BLOCK = 1 << 20
+CELL = 512
+IN_MEMORY = 1 << 26
+
+
+def _new_file() -> IO[bytes]:
+    return tempfile.SpooledTemporaryFile(max_size=IN_MEMORY)
+
+
+def _blocks(file: IO[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    file.seek(0)
+    at = 0
+    while held := file.read(BLOCK):
+        yield at, np.frombuffer(held, np.uint8)
+        at += len(held)
+
+
+def _earlier(file: IO[bytes], places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """How often each symbol stands before its place; places in rising order."""
+    out, seen = np.zeros(len(places), np.int64), np.zeros(256, np.int64)
+    for at, held in _blocks(file):
+        a, b = np.searchsorted(places, (at, at + len(held)))
+        cells = -(-len(held) // CELL)
+        padded = np.full(cells * CELL, GAP, np.uint8)
+        padded[: len(held)] = held
+        counts = np.bincount((np.arange(cells * CELL) // CELL << 8) + padded, minlength=cells << 8).reshape(-1, 256)
+        before = np.cumsum(counts, axis=0) - counts
+        cell, inside = np.divmod(places[a:b] - at, CELL)
+        same = (padded.reshape(-1, CELL)[cell] == symbols[a:b, None]) & (np.arange(CELL) < inside[:, None])
+        out[a:b] = seen[symbols[a:b]] + before[cell, symbols[a:b]] + same.sum(axis=1)
+        seen += counts.sum(axis=0)
+    return out
+
+
+def _inserted(file: IO[bytes], size: int, places: np.ndarray, symbols: np.ndarray, new: np.ndarray) -> IO[bytes]:
+    """The file with the symbols filled in at their places, and a gap before each place of ``new``."""
+    out = _new_file()
+    for at, held in _blocks(file):
+        held = held.copy()
+        a, b = np.searchsorted(places, (at, at + len(held)))
+        held[places[a:b] - at] = symbols[a:b]
+        a, b = np.searchsorted(new, (at, at + len(held)))
+        b = len(new) if at + len(held) == size else b
+        out.write(np.insert(held, new[a:b] - at, GAP).tobytes())
+    file.close()
+    return out
+
+
+def transform(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Burrows-Wheeler transform of the strings text[offsets[i]:offsets[i+1]]; an end sorts after every byte."""
+    n = len(offsets) - 1
+    at, place = offsets[1:].copy(), np.arange(n)        # each string's next symbol, and where its suffix stands
+    begin = offsets[:-1]
+    firsts = np.zeros(256, np.int64)
+    firsts[END] = size = n
+    file = _new_file()
+    file.write(bytes([GAP]) * n)
+    while len(at):
+        at = at - 1
+        symbol = np.where(at >= begin, text[np.maximum(at, 0)] if len(text) else END, END)
+        order = np.argsort(place)
+        at, begin, place, symbol = at[order], begin[order], place[order], symbol[order]
+        earlier = (np.cumsum(firsts) - firsts)[symbol] + _earlier(file, place, symbol)
+        live = np.flatnonzero(symbol != END)
+        live = live[np.argsort(symbol[live], kind="stable")]
+        file = _inserted(file, size, place, symbol, earlier[live])
+        place = earlier[live] + np.arange(len(live))
+        firsts += np.bincount(symbol[live], minlength=256)
+        size += len(live)
+        at, begin = at[live], begin[live]
+    file.seek(0)
+    return np.frombuffer(file.read(), np.uint8)
+
+
+def sorted_suffixes(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each suffix begins in ``text``, in sorted order, by following the transform back through every string."""
+    held = transform(text, offsets)
+    n, length = len(offsets) - 1, np.diff(offsets)
+    before = np.empty(len(held), np.int64)
+    before[np.argsort(held, kind="stable")] = np.arange(len(held))
+    order = np.empty(len(text), np.int64)
+    place, string = len(held) - n + np.arange(n), np.arange(n)
+    for step in range(1, int(length.max(initial=0)) + 1):
+        going = length[string] >= step
+        string, place = string[going], before[place[going]]
+        order[place] = offsets[string + 1] - step
+    return order
