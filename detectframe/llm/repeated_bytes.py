@@ -3,8 +3,7 @@
 1. Each window of a text names a sampled phrase, the short byte string of smallest hash in it.  Equal
    windows name equal phrases, so a repeated window's phrase stands in two places.
 2. Stretches of text around phrases that do are gathered by phrase.  Equal stretches are repeats as they
-   are.  The others are compared through their sorted suffixes: a window stands in two places if a
-   neighbour in that order begins with it.
+   are.  The others are laid over each other at the phrase and compared column by column.
 3. The bytes of repeated windows are cut from the texts.
 """
 
@@ -17,38 +16,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from detectframe.llm.aligned import repeated_starts
 from detectframe.llm.columns import as_rows
 from detectframe.llm.rolling import BYTE_VALUES, mix, slices, sliding_min, spans_hash, text_bytes, windows_hash
 from detectframe.llm.storage import saved
-from detectframe.llm.suffixes import sorted_suffixes
 
 PHRASE = 32
-COLLECTION = 1 << 19
+COLLECTION = 1 << 23
 
 
 class Windows:
-    """Phrases of a batch of texts, the phrase each window samples (0 where it would cross texts), and the text of each byte."""
+    """For each window of a batch of texts, where its sampled phrase stands and whether one text holds it all."""
 
     def __init__(self, column: pa.Array, window: int):
         self.data, self.offsets = text_bytes(column)
         self.values = BYTE_VALUES[self.data]
         self.text = np.repeat(np.arange(len(column)), np.diff(self.offsets))
-        self.phrases = windows_hash(self.values, PHRASE) | np.uint64(1)
-        self.sampled = sliding_min(self.phrases, window - PHRASE + 1).copy()
-        self.sampled[self.text[: len(self.sampled)] != self.text[window - 1: window - 1 + len(self.sampled)]] = 0
-
-    def chosen(self, width: int) -> np.ndarray:
-        """Places of phrases that some window samples."""
-        edge = np.zeros(width - 1, np.uint64)
-        largest = ~sliding_min(~np.concatenate([edge, self.sampled, edge]), width) if len(self.sampled) else self.sampled
-        return np.flatnonzero(largest == self.phrases[: len(largest)])
+        self.phrases = windows_hash(self.values, PHRASE)
+        # The place in the low bits: the first of equal phrases is taken.
+        bits = max(20, len(self.data).bit_length())
+        ranked = self.phrases >> np.uint64(bits) << np.uint64(bits) | np.arange(len(self.phrases), dtype=np.uint64)
+        self.at = (sliding_min(ranked, window - PHRASE + 1) & np.uint64((1 << bits) - 1)).astype(np.int64)
+        self.whole = self.text[: len(self.at)] == self.text[window - 1: window - 1 + len(self.at)]
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """First window, and the one after the last, of each run of windows that sample one place."""
+        windows = np.flatnonzero(self.whole)
+        if not len(windows):
+            return windows, windows
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(windows) > 1) | (np.diff(self.at[windows]) != 0)]))
+        return windows[new], windows[np.append(new[1:], len(windows)) - 1] + 1
 
 
 def _phrases_of(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             held = Windows(batch.column("text"), window)
-            at = held.chosen(window - PHRASE + 1)
+            at = held.at[held.runs()[0]]
             order = np.lexsort((held.phrases[at], held.text[at]))
             text, phrase = held.text[at][order], held.phrases[at][order]
             new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (phrase[1:] != phrase[:-1])])) if len(at) else at
@@ -63,54 +67,51 @@ def _stretches_of(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             held = Windows(batch.column("text"), window)
-            wanted = np.isin(held.sampled, batch.column("phrases").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-            change = np.concatenate([[True], (held.sampled[1:] != held.sampled[:-1]) | (held.text[1: len(wanted)] != held.text[: len(wanted) - 1])]) if len(wanted) else wanted
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], len(wanted))[: len(starts)]
-            starts, ends = starts[wanted[starts]], ends[wanted[starts]] + window - 1
-            text = held.text[starts]
+            starts, ends = held.runs()
+            wanted = np.isin(held.phrases[held.at[starts]], batch.column("phrases").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            starts, ends = starts[wanted], ends[wanted] + window - 1
+            text, at = held.text[starts], held.at[starts]
+            keys = mix(spans_hash(held.values, starts, ends) ^ (ends - starts).astype(np.uint64))
+            first = np.zeros(len(keys), bool)           # equal stretches of a batch carry their content once
+            first[np.unique(keys, return_index=True)[1]] = True
             rows = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(held.sampled[starts].view(np.int64)), pa.array(mix(spans_hash(held.values, starts, ends) ^ (ends - starts).astype(np.uint64)).view(np.int64)),
-                 pa.array([held.data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                 batch.column("text_id").take(rows), batch.column("text_key").take(rows), pa.array((starts - held.offsets[text]).astype(np.int32))],
-                names=["phrase", "content_key", "content", "text_id", "text_key", "start"])
+                [pa.array(held.phrases[at].view(np.int64)), pa.array(keys.view(np.int64)),
+                 pa.array([held.data[a:b].tobytes() if f else None for a, b, f in zip(starts, ends, first)], pa.binary()),
+                 pa.array((at - starts).astype(np.int32)), batch.column("text_id").take(rows), batch.column("text_key").take(rows),
+                 pa.array((starts - held.offsets[text]).astype(np.int32))],
+                names=["phrase", "content_key", "content", "shift", "text_id", "text_key", "start"])
     return run
 
 
-def repeated_windows(contents: list[bytes], window: int) -> Iterator[list[tuple[int, int]]]:
-    """For each string, the runs [first, last] of places where a window starts that stands in two places."""
-    text = np.frombuffer(b"".join(contents), np.uint8)
-    offsets = np.cumsum([0, *map(len, contents)])
-    whole = np.arange(len(text)) + window <= np.repeat(offsets[1:], np.diff(offsets))
-    order = sorted_suffixes(text, offsets)
-    order = order[whole[order]]
-    hashes = windows_hash(BYTE_VALUES[text], window)[order]
-    same = hashes[1:] == hashes[:-1]
-    repeated = np.zeros(len(text) + 1, np.int8)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = 1
-    for a, b in zip(offsets, offsets[1:]):
-        edges = np.flatnonzero(np.diff(repeated[a:b], prepend=0, append=0))
-        yield [(int(x), int(y) - 1) for x, y in edges.reshape(-1, 2)]
-
-
 def _compare(window: int):
-    def results(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        found = [(phrase, key, *run) for (phrase, key, _), runs in zip(rows, repeated_windows([r[2] for r in rows], window)) for run in runs]
-        return pa.RecordBatch.from_pylist([dict(zip(("phrase", "content_key", "first", "last"), x)) for x in found], schema=pa.schema(
-            [("phrase", pa.int64()), ("content_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+    def results(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        text, offsets = text_bytes(rows.column("content").chunk(0))
+        group = np.unique(rows.column("phrase").to_numpy(), return_inverse=True)[1]
+        found = repeated_starts(text, offsets, rows.column("shift").to_numpy().astype(np.int64), group, window)
+        edges = np.flatnonzero(np.diff(found.astype(np.int8), prepend=0, append=0))     # a run ends before its string does
+        first, last = edges[::2], edges[1::2] - 1
+        row = np.searchsorted(offsets, first, "right") - 1
+        chosen = rows.select(["phrase", "content_key"]).take(pa.array(row)).combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [*(c.combine_chunks() for c in chosen.columns), pa.array((first - offsets[row]).astype(np.int32)), pa.array((last - offsets[row]).astype(np.int32))],
+            names=["phrase", "content_key", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("phrase", "content_key", "content"))):
-                if size >= COLLECTION and row[0] != rows[-1][0]:        # a phrase's stretches stay together
-                    yield results(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[2])
-        if rows:
-            yield results(rows)
+        held, size = [], 0
+        for batch in slices(batches, "content"):
+            phrase = batch.column("phrase").to_numpy()
+            if size >= COLLECTION:          # a phrase's stretches stay together
+                last = held[-1].column("phrase")[-1].as_py()
+                cut = int(np.searchsorted(phrase != last, True))
+                if cut < len(phrase):
+                    yield results([*held, batch.slice(0, cut)])
+                    held, size, batch = [], 0, batch.slice(cut)
+            held.append(batch)
+            size += batch.column("content").nbytes
+        if held:
+            yield results(held)
     return run
 
 
@@ -162,13 +163,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     twice = sampled.groupBy("phrase").agg(F.sum("n_places").alias("n")).where("n > 1").select("phrase")
     wanted = sampled.join(twice, "phrase").groupBy(*names).agg(F.collect_set("phrase").alias("phrases"))
     stretches = saved(texts.join(wanted, names).mapInArrow(
-        _stretches_of(window), "phrase long, content_key long, content binary, text_id long, text_key long, start int"), "stretches")
+        _stretches_of(window), "phrase long, content_key long, content binary, shift int, text_id long, text_key long, start int"), "stretches")
 
     alike = ["phrase", "content_key"]
-    contents = saved(stretches.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct(*names, "start")).alias("at"), F.max(F.length("content")).alias("size")), "contents")
+    contents = saved(stretches.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.when(F.col("content").isNotNull(), F.struct(*names, "start"))).alias("at"), F.max(F.length("content")).alias("size")), "contents")
     open_phrases = contents.groupBy("phrase").agg(F.min("n").alias("least")).where("least = 1").select("phrase")
     compared = (stretches.join(contents.join(open_phrases, "phrase").select("at.*", *alike), [*alike, *names, "start"], "left_semi")
-                .select(*alike, "content").repartition("phrase").sortWithinPartitions("phrase")
+                .select(*alike, "content", "shift").repartition("phrase").sortWithinPartitions("phrase")
                 .mapInArrow(_compare(window), "phrase long, content_key long, first int, last int"))
     whole = contents.where("n > 1").select(*alike, F.lit(0).alias("first"), (F.col("size") - window).alias("last"))
     runs = (stretches.select(*alike, *names, "start").join(compared.unionByName(whole), alike)

@@ -1,4 +1,4 @@
-"""Sorted suffixes against Python's sort, repeated strings against a search of every window."""
+"""Aligned and repeated strings against a search of every window."""
 
 from __future__ import annotations
 
@@ -8,19 +8,21 @@ from collections import Counter
 
 import numpy as np
 
+from detectframe.llm.aligned import repeated_starts
 from detectframe.llm.repeated_bytes import remove_repeated_bytes, repeated_strings
-from detectframe.llm.suffixes import sorted_suffixes
 
 
-def test_sorted_suffixes(monkeypatch):
+def test_aligned_strings():
+    """Made-up strings over two letters, in groups, with ragged starts and ends."""
     rng = random.Random(1)
-    for block in (1 << 20, 7):
-        monkeypatch.setattr("detectframe.llm.suffixes.BLOCK", block)
-        for _ in range(30):
-            strings = [bytes(rng.choice(b"ab\x00z") for _ in range(rng.randrange(25))) for _ in range(rng.randrange(1, 12))]
-            offsets = np.cumsum([0, *map(len, strings)])
-            suffixes = [([*s[k:], 1000 + i], offsets[i] + k) for i, s in enumerate(strings) for k in range(len(s))]
-            assert sorted_suffixes(np.frombuffer(b"".join(strings), np.uint8), offsets).tolist() == [at for _, at in sorted(suffixes)]
+    for _ in range(200):
+        n, window = rng.randrange(1, 14), rng.randrange(1, 6)
+        strings = [bytes(rng.choice(b"ab") for _ in range(rng.randrange(1, 16))) for _ in range(n)]
+        shift, group = [rng.randrange(len(s)) for s in strings], [rng.randrange(3) for _ in strings]
+        places = Counter((g, i - k, s[i: i + window]) for s, k, g in zip(strings, shift, group) for i in range(len(s) - window + 1))
+        want = [i + window <= len(s) and places[g, i - k, s[i: i + window]] > 1 for s, k, g in zip(strings, shift, group) for i in range(len(s))]
+        got = repeated_starts(np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)]), np.array(shift), np.array(group), window)
+        assert got.tolist() == want
 
 
 def brute(texts, window):
