@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 285
-MAX_LLOYD_PASSES = 100
+MAX_LLOYD_PASSES = 1000
+SETTLED = 1e-12             # largest move of a center, as a fraction of the image, that counts as none
+PARTITION_POINTS = 200_000
 
 
 def _anchor_array(anchors: Sequence[tuple[float, float]]) -> Column:
@@ -130,19 +132,19 @@ def lloyd(points: DataFrame, centers: list[tuple[float, float]],
         new = _order(new)
         result = new
         new_centers = [(w, h) for w, h, _ in new]
-        if new_centers == centers and all(n > 0 for _, _, n in new):
-            break
+        if all(abs(a - b) <= SETTLED for old, now in zip(centers, new_centers) for a, b in zip(old, now)):
+            return result
         centers = new_centers
-    return result
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
 
 def canonical_layout(points: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """The points hash-partitioned on their values and sorted within partitions.
 
-    The layout is a function of the data alone, so seeded fitting over it gives
+    The layout is a function of the data alone, whatever the session's settings, so seeded fitting over it gives
     the same result however the input was partitioned or ordered.
     """
-    n = n_partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = n_partitions or points.count() // PARTITION_POINTS + 1
     return points.repartition(n, "width_x", "width_y").sortWithinPartitions("width_x", "width_y")
 
 

@@ -33,7 +33,6 @@ from pyspark.sql import types as T
 
 from detectframe.functions import activations as ACT
 from detectframe.operators import targets as TG
-from detectframe.operators.sizing import MAX_BROADCAST_IMAGE_ROWS, broadcast_if_small
 
 # Weight of the localization term and of confidence in slots without an object.
 LOC_WEIGHT = 5.0
@@ -59,14 +58,13 @@ def truth_cells(prepared: DataFrame, grids: Sequence[int]) -> DataFrame:
     return t.groupBy("image_name", "grid").agg(cells.alias("cells"))
 
 
-def attach_truth(outputs: DataFrame, truth: DataFrame, check_size: bool = True) -> DataFrame:
+def attach_truth(outputs: DataFrame, truth: DataFrame) -> DataFrame:
     """Left-join each layout-joined output to its image's truth cells on (image, grid).
 
-    The truth side is broadcast when it is small enough; otherwise a shuffle join
-    moves the outputs once (adaptive execution splits images scored very often).
+    Spark broadcasts the truth if its size allows; otherwise a shuffle join moves the
+    outputs once (adaptive execution splits images scored very often).
     """
-    side = broadcast_if_small(truth, MAX_BROADCAST_IMAGE_ROWS) if check_size else truth
-    j = outputs.join(side, ["image_name", "grid"], "left")
+    j = outputs.join(truth, ["image_name", "grid"], "left")
     return j.withColumn("cells", F.coalesce(F.col("cells"), F.array().cast(CELL_TYPE)))
 
 

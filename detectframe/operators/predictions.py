@@ -172,7 +172,7 @@ def best_class(probs: Column) -> Column:
 def keep_confident(decoded: DataFrame, min_conf: float = 0.5) -> DataFrame:
     """Decoded slots with ``pred_conf >= min_conf`` with sizes squared and the best class."""
     bc = best_class(F.col("class_probs"))
-    return (decoded.where(F.col("pred_conf") >= F.lit(min_conf))
+    return (decoded.where((F.col("pred_conf") >= F.lit(min_conf)) & ~F.isnan("pred_conf"))
             .select("output_id", "cell_y", "cell_x", "anchor_idx", "pred_x", "pred_y",
                     (F.col("pred_sqrt_w") * F.col("pred_sqrt_w")).alias("width"),
                     (F.col("pred_sqrt_h") * F.col("pred_sqrt_h")).alias("height"),

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from detectframe.functions import activations as ACT
 from detectframe.functions.keys import normalize_key
+from detectframe.operators import annotations as A
 from detectframe.operators import loss as L
 from detectframe.operators import predictions as PR
-from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE, key_sql
 from detectframe.session import output_path
 from detectframe.sources import anchors as AN
@@ -60,13 +60,20 @@ def scoped_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack") ->
     return o
 
 
+def scored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared boxes of the images that have outputs; the lists are cut down to those before any other step."""
+    t = Tables(spark, data_dir)
+    scored = t.raw_outputs.select(F.col("image_name").alias("scored_name")).distinct()
+    only = lambda df, name: df.join(scored, normalize_key(name) == F.col("scored_name"), "left_semi")
+    return A.prepare_boxes(only(t.category_list, "image_name"), only(t.box_list, "image_name"), only(t.photo_files, "image_path"))
+
+
 def evaluated_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack",
                       truth: DataFrame | None = None) -> DataFrame:
     """Each output decoded, matched and marked in its own row (see ``loss.evaluate_outputs``)."""
     o = scoped_outputs(spark, data_dir, scope)
     if truth is None:
-        # Saved once: its size is checked before the join, which then reads the same copy.
-        truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).checkpoint()
+        truth = L.truth_cells(scored_boxes(spark, data_dir), _grids(spark, data_dir))
     return L.evaluate_outputs(L.attach_truth(o, truth), keep=KEEP)
 
 
@@ -98,14 +105,16 @@ def unpack_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.where(~F.col("length_ok")).select("output_id", "run_id", "expected_length", "actual_length")
 
 
-def decoded_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = layout_outputs(spark, data_dir).where(F.col("anchors_ok"))
+def decoded_slots(spark: SparkSession, data_dir: str, sizes: bool = True) -> DataFrame:
+    """Slots decoded in place; without ``sizes``, also those of runs whose anchor file can't be used."""
+    o = layout_outputs(spark, data_dir)
+    o = o.where("anchors_ok") if sizes else o
     return PR.decode_columns(PR.unpack_predictions(o, extra=["grid", "anchor_w", "anchor_h"]))
 
 
 def decode_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Center of every slot as a fraction of the image, inside its own cell."""
-    return decoded_slots(spark, data_dir).select("output_id", "cell_y", "cell_x", "anchor_idx", "pred_x", "pred_y")
+    return decoded_slots(spark, data_dir, sizes=False).select("output_id", "cell_y", "cell_x", "anchor_idx", "pred_x", "pred_y")
 
 
 def decode_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +125,8 @@ def decode_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and class probabilities of every slot."""
-    return decoded_slots(spark, data_dir).select("output_id", "cell_y", "cell_x", "anchor_idx",
-                                                 "pred_conf", "class_probs")
+    return decoded_slots(spark, data_dir, sizes=False).select("output_id", "cell_y", "cell_x", "anchor_idx",
+                                                              "pred_conf", "class_probs")
 
 
 def decode_predictions(spark: SparkSession, data_dir: str, min_conf: float = 0.5) -> DataFrame:
@@ -137,8 +146,8 @@ def validate_raw_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with the truth of its own cell, or NULL truth."""
-    o = scoped_outputs(spark, data_dir, "unpack")
-    truth = L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).checkpoint()
+    o = PR.output_checks(layout_outputs(spark, data_dir)).where("length_ok")
+    truth = L.truth_cells(scored_boxes(spark, data_dir), _grids(spark, data_dir))
     j = L.attach_truth(o, truth)
     g, a = F.col("grid"), F.col("n_anchors")
     tmap = F.map_from_entries(F.transform("cells", lambda c: F.struct(
@@ -192,15 +201,14 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The whole scoring job: quarantine, truth, decode, match, per-output loss.
 
     Writes into a new run folder under ``out_dir`` (default ``<work dir>/score_detections``):
-    ``truth`` (targets per image and grid, written once so its size is known
-    before it is joined), ``quarantine`` (outputs of a wrong length or with
+    ``truth`` (targets per scored image and grid), ``quarantine`` (outputs of a wrong length or with
     NaN, with the reason) and ``losses`` (one row per scored output).
     """
     root = output_path(spark, "score_detections", out_dir)
     scoring_quarantine(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/quarantine")
     checked = PR.output_checks(layout_outputs(spark, data_dir))
     scoped = checked.where(F.col("length_ok") & ~F.col("has_nan") & F.col("anchors_ok"))
-    L.truth_cells(prepared_checkpoint(spark, data_dir), _grids(spark, data_dir)).write.mode("errorifexists").parquet(f"{root}/truth")
+    L.truth_cells(scored_boxes(spark, data_dir), _grids(spark, data_dir)).write.mode("errorifexists").parquet(f"{root}/truth")
     truth = spark.read.parquet(f"{root}/truth")
     evaluated = L.evaluate_outputs(L.attach_truth(scoped, truth), keep=KEEP)
     losses = L.output_losses(evaluated, keep=KEEP)

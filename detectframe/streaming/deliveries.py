@@ -10,9 +10,11 @@ content``) and, per micro-batch:
    newest version of only the buckets holding an image named in the batch,
    merges, and appends a new version of those buckets.
 
-Nothing is ever deleted or overwritten.  Readers take the newest version of
-each bucket and the newest attempt of each batch, so a batch replayed after a
-failure simply supersedes its unfinished attempt.  Merging is idempotent and
+3. names its version in ``commits``, in one row, once everything is written.
+
+Nothing is ever deleted or overwritten.  Readers take the newest committed
+version of each bucket and the newest committed attempt of each batch, so what a
+stopped batch left behind is never read, neither by others nor by its own replay.  Merging is idempotent and
 independent of arrival order (see ``operators.ingest``): a delivery processed
 twice, or one older than a delivery already merged, leaves the catalog as the
 batch job would build it.  Progress is checkpointed in ``checkpoint``.  Old
@@ -55,9 +57,13 @@ def _append_version(df: DataFrame, path: str, version: str) -> None:
      .write.mode("append").partitionBy("bucket", "version").parquet(path))
 
 
+def _commit(spark: SparkSession, root: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
 def current_catalog(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
-    """The newest version of every bucket (or of the given buckets), with source columns."""
-    cat = spark.read.parquet(f"{root}/catalog")
+    """The newest committed version of every bucket (or of the given buckets), with source columns."""
+    cat = spark.read.parquet(f"{root}/catalog").join(spark.read.parquet(f"{root}/commits"), "version", "left_semi")
     if buckets is not None:
         cat = cat.where(F.col("bucket").isin(buckets))
     newest = cat.groupBy("bucket").agg(F.max("version").alias("version"))
@@ -67,12 +73,12 @@ def current_catalog(spark: SparkSession, root: str, buckets: list[int] | None =
 
 def initialize_catalog(spark: SparkSession, cats: DataFrame, boxes: DataFrame, root: str) -> None:
     """Write the base catalog (from the category and box lists) once, then mark it ready."""
-    if _exists(spark, f"{root}/catalog_ready"):
+    if _exists(spark, f"{root}/commits"):
         return
     bl, bb = IG.base_state(cats, boxes)
     version = version_name(0)
     _append_version(IG.merge(bl, bb), f"{root}/catalog", version)
-    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/catalog_ready")
+    _commit(spark, root, version)
 
 
 def merge_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str) -> None:
@@ -86,10 +92,10 @@ def merge_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str)
         touched = lc.select("image_name").union(bc.select("image_name")).select(
             bucket_of(F.col("image_name")).alias("bucket")).distinct()
         buckets = [r.bucket for r in touched.collect()]
-        if not buckets:
-            return
-        el, eb = IG.catalog_candidates(current_catalog(spark, root, buckets))
-        _append_version(IG.merge(el.unionByName(lc), eb.unionByName(bc)), f"{root}/catalog", version)
+        if buckets:
+            el, eb = IG.catalog_candidates(current_catalog(spark, root, buckets))
+            _append_version(IG.merge(el.unionByName(lc), eb.unionByName(bc)), f"{root}/catalog", version)
+        _commit(spark, root, version)
     finally:
         lines.unpersist()
 
@@ -110,7 +116,8 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines of every batch (newest attempt of each batch)."""
+    """Quarantined lines of every batch (newest committed attempt of each batch)."""
     q = spark.read.parquet(f"{root}/quarantine")
+    q = q.join(spark.read.parquet(f"{root}/commits").withColumnRenamed("version", "attempt"), "attempt", "left_semi")
     newest = q.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return q.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")

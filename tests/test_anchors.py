@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from table_checks import assert_same
 from detectframe.operators import anchors as AO
 from detectframe.plans import anchors as P
 

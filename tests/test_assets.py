@@ -7,7 +7,7 @@ import glob
 
 import pytest
 
-from conftest import assert_same, latest_run
+from table_checks import assert_same, latest_run
 from detectframe.operators import features as FE
 from detectframe.plans import assets as P
 
@@ -22,7 +22,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, job, sql, sf):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     d = scale_dir(sf)
     assert_same(job(spark, d), sql, d)
 

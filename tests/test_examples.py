@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same, latest_run
+from table_checks import assert_same, latest_run
 from detectframe.plans import targets as P
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, rows_of, scale_dir
+from table_checks import assert_same, rows_of, scale_dir
 from detectframe.plans import ingestion as P
 from detectframe.sources.tables import LIST_FILES, TRAIN_LOG
 
@@ -69,6 +69,23 @@ def test_stream_equals_batch_in_any_arrival_order(spark, tmp_path):
     assert {r.reason for r in q.collect()} == {"wrong_field_count", "bad_coordinate", "bad_label"}
 
 
+def test_stopped_batch_is_replayed_whole(spark, tmp_path):
+    """A batch stopped halfway through its catalog write leaves rows behind; its replay must not build on them."""
+    from detectframe.operators import ingest as IG
+    from detectframe.streaming import deliveries as SD
+    files = _deliveries(spark)
+    cats = spark.createDataFrame([(f"img/a/p{i}.jpg", 1 + i % 50, i) for i in range(2000)] + [("img/a/x.jpg", 1, 5000)],
+                                 "image_name string, category_label int, line_no long")
+    boxes = spark.createDataFrame([("img/a/x.jpg", 1, 1, 2, 2, 1)], "image_name string, x_1 int, y_1 int, x_2 int, y_2 int, line_no long")
+    root = str(tmp_path / "state")
+    SD.initialize_catalog(spark, cats, boxes, root)
+    SD._append_version(SD.current_catalog(spark, root).limit(3), f"{root}/catalog", SD.version_name(1))
+    before = SD.read_catalog(spark, root).count()
+    assert before == 2001
+    SD.merge_batch(spark, files, 0, root)
+    assert _sorted(SD.read_catalog(spark, root)) == _sorted(IG.ingest(files, cats, boxes).select(*IG.CATALOG_COLUMNS))
+
+
 def test_stream_list_deliveries_job(spark, sf001, tmp_path):
     got = P.stream_list_deliveries(spark, sf001, out_dir=str(tmp_path / "s"))
     assert_same(got, P.STREAM_LIST_DELIVERIES_SQL, sf001)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, latest_run
+from table_checks import assert_same, latest_run
 from detectframe.functions import head as H
 from detectframe.operators import loss as L
 from detectframe.operators import models as M

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, latest_run
+from table_checks import assert_same, latest_run
 from detectframe.operators import annotations as A
 from detectframe.operators import boxes as B
 from detectframe.plans import preparation as P

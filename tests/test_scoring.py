@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from table_checks import assert_same
 from detectframe.plans import scoring as P
 
 CASES = [

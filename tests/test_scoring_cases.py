@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import TABLES, assert_same, scale_dir
+from table_checks import TABLES, assert_same, scale_dir
 from detectframe.functions import activations as ACT
 from detectframe.plans import scoring as P
 
@@ -91,7 +91,7 @@ def test_extreme_sigmoid_and_softmax(spark):
 
 
 def test_unpack_reports_wrong_lengths(spark, dirty_dir, tmp_path):
-    from conftest import latest_run
+    from table_checks import latest_run
     out = str(tmp_path / "unpack")
     P.unpack_predictions(spark, dirty_dir, out_dir=out)
     rejected = spark.read.parquet(latest_run(out) + "/rejected").collect()

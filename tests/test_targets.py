@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from table_checks import assert_same
 from detectframe.operators import targets as TG
 from detectframe.plans import targets as P
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same
+from table_checks import assert_same
 from detectframe.operators import trainlog as TL
 from detectframe.plans import training as P
 
@@ -21,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, job, sql, sf):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     d = scale_dir(sf)
     assert_same(job(spark, d), sql, d)
 
