@@ -64,11 +64,12 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def train(examples: DataFrame, max_features: int = 16_384, smoothing: float = 1.0,
-          regularization: float = 0.01) -> Model:
+def train(examples: DataFrame, max_features: int = 2_048, smoothing: float = 1.0,
+          regularization: float = 0.01, toxic_weight: float = 5.0) -> Model:
     """Fit a model on (doc_id, text, toxic) rows.
 
-    Uses the ``max_features`` n-grams that tell the classes apart best.  With one class only, every text
+    Uses the ``max_features`` n-grams that tell the classes apart best.  A toxic example counts as
+    ``toxic_weight`` others, as missing one costs more than a false alarm.  With one class only, every text
     gets that class's share (nearly 0 or 1); without examples, nearly 0.
     """
     sampled = saved(examples.mapInArrow(_features, "toxic int, grams array<int>"), "toxicity-features")
@@ -92,8 +93,9 @@ def train(examples: DataFrame, max_features: int = 16_384, smoothing: float = 1.
         at = at[(at < len(grams)) & (grams[np.minimum(at, len(grams) - 1)] == held)]
         return SparseVector(len(grams), at, ratios[at])
 
-    table = saved(sampled.select(F.col("toxic").cast("double").alias("label"), F.udf(vector, VectorUDT())("grams").alias("features")), "toxicity-vectors")
-    fitted = LogisticRegression(regParam=regularization, standardization=False, maxIter=60).fit(table)
+    table = saved(sampled.select(F.col("toxic").cast("double").alias("label"), F.udf(vector, VectorUDT())("grams").alias("features"),
+                                 F.when(F.col("toxic") == 1, toxic_weight).otherwise(1.0).alias("weight")), "toxicity-vectors")
+    fitted = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=60).fit(table)
     return Model(grams, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
