@@ -10,7 +10,7 @@ as fractional center and size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from detectframe.functions import geometry as G
@@ -110,16 +110,34 @@ def prepare_boxes(cats: DataFrame, boxes: DataFrame, photos: DataFrame,
     Centers and sizes are fractions of ``T``; swapped corners keep a negative size.
     """
     pairs = _prepared_pairs(cats, boxes, photos, target, n_classes)
+    cols = [F.col("key").alias("image_name"), "object_idx", "category_label", *squared_box(target)]
+    if keep_lines:
+        cols += ["category_line_no", "box_line_no"]
+    return pairs.select(*cols)
+
+
+def squared_box(target: int) -> list[Column]:
+    """Center and size, as fractions of the squared photo, from pixel corners and the photo's height and width."""
     s = G.letterbox_scale(F.col("height"), target)
     off = G.letterbox_offset(F.col("width"), s, target)
     cx, wx = G.corners_to_center(G.letterbox_x(F.col("x_1"), s, off),
                                  G.letterbox_x(F.col("x_2"), s, off), target)
     cy, wy = G.corners_to_center(G.letterbox_y(F.col("y_1"), s), G.letterbox_y(F.col("y_2"), s), target)
-    cols = [F.col("key").alias("image_name"), "object_idx", "category_label",
-            cx.alias("center_x"), cy.alias("center_y"), wx.alias("width_x"), wy.alias("width_y")]
-    if keep_lines:
-        cols += ["category_line_no", "box_line_no"]
-    return pairs.select(*cols)
+    return [cx.alias("center_x"), cy.alias("center_y"), wx.alias("width_x"), wy.alias("width_y")]
+
+
+def labelled_boxes(rows: DataFrame, photos: DataFrame, target: int = TARGET_SIZE,
+                   n_classes: int = N_CLASSES) -> DataFrame:
+    """Center boxes of (image, label, corners) rows that are valid and whose photo decoded, without numbers."""
+    p = decoded_photos(photos)
+    usable = rows.where(valid_label(n_classes=n_classes) & corners_present())
+    return (usable.join(p, usable.image_name == p.image_path)
+            .select(normalize_key("image_name").alias("image_name"), "category_label", *squared_box(target)))
+
+
+def unnumbered_boxes(cats: DataFrame, boxes: DataFrame, photos: DataFrame) -> DataFrame:
+    """The rows of ``prepare_boxes`` without ``object_idx``: each list is read once and nothing is ranked."""
+    return labelled_boxes(cats.drop("line_no").join(boxes.drop("line_no"), "image_name"), photos)
 
 
 def quarantine_pairs(cats: DataFrame, boxes: DataFrame, photos: DataFrame,
@@ -144,6 +162,17 @@ def quarantine_pairs(cats: DataFrame, boxes: DataFrame, photos: DataFrame,
             .select("image_name", "category_line_no", "box_line_no", "reason"))
 
 
+def unusable_rows(rows: DataFrame, photos: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """(image, label, corners) rows that ``labelled_boxes`` leaves out, one row for each reason."""
+    shapes = photos.groupBy("image_path").agg(F.max((F.col("height") > 0) & F.col("width").isNotNull()).alias("decoded"))
+    j = rows.join(shapes, rows.image_name == shapes.image_path, "left")
+    reasons = F.array_compact(F.array(
+        F.when(~valid_label(n_classes=n_classes), F.lit("bad_label")), F.when(~corners_present(), F.lit("missing_corner")),
+        F.when(F.col("image_path").isNull(), F.lit("missing_photo")),
+        F.when(F.col("image_path").isNotNull() & ~F.coalesce("decoded", F.lit(False)), F.lit("undecodable_photo"))))
+    return j.select(*rows.columns, F.explode(reasons).alias("reason"))
+
+
 def unmatched_rows(cats: DataFrame, boxes: DataFrame) -> DataFrame:
     """List rows without a partner on the other list (reported by the preparation job)."""
     return join_annotations(cats, boxes).where(F.col("match_status") != "both")

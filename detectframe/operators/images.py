@@ -3,9 +3,8 @@
 An image row is ``image_name, height, width, n_channels, data`` with ``data``
 row-major uint8 bytes.  Pixel work runs in ``mapInArrow``: Spark partitions the
 rows and hands each task Arrow batches, and a NumPy helper transforms one image
-at a time, so memory per task is one batch of images.  Image rows are wide
-(a 608 x 608 RGB image is 1.1 MB), so Arrow batches should hold few rows
-(``spark.sql.execution.arrow.maxRecordsPerBatch``).
+at a time.  Image rows are wide (a 608 x 608 RGB image is 1.1 MB), so results are
+handed on in pieces of a few images, however many a batch holds.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from detectframe.functions.keys import normalize_key
 from detectframe.operators.sizing import MAX_BROADCAST_IMAGE_ROWS, broadcast_if_small
 
 TARGET_SIZE = 608
+PIECE_ROWS = 8          # images that a task transforms before it hands them on
 
 IMAGE_SCHEMA = T.StructType([
     T.StructField("image_name", T.StringType()), T.StructField("height", T.IntegerType()),
@@ -37,6 +37,13 @@ STATS_SCHEMA = T.StructType([
     T.StructField("max_value", T.DoubleType())])
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of a few rows, so that what a task makes of them stays small whatever the batch size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def image_table(pixels: DataFrame) -> DataFrame:
     """Decoded photos keyed by their normalized image name."""
     return pixels.select(normalize_key("image_path").alias("image_name"), "height", "width", "n_channels", "data")
@@ -45,7 +52,7 @@ def image_table(pixels: DataFrame) -> DataFrame:
 def _map_images(images: DataFrame, fn: Callable, schema: T.StructType, keep_data: bool) -> DataFrame:
     """Apply ``fn(image_array) -> array`` to every image; rows that do not decode keep NULL data."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             cols = b.to_pydict()
             out = {k: [] for k in schema.fieldNames()}
             for name, h, w, c, data in zip(cols["image_name"], cols["height"], cols["width"],
@@ -95,7 +102,7 @@ def summarize(images: DataFrame) -> DataFrame:
 def check_images(images: DataFrame) -> DataFrame:
     """Shape as stored, ``valid`` (length matches, 1 or 3 channels) and checksum of the stored bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             cols = b.to_pydict()
             valid, sums = [], []
             for h, w, c, data in zip(cols["height"], cols["width"], cols["n_channels"], cols["data"]):
@@ -113,7 +120,7 @@ def check_images(images: DataFrame) -> DataFrame:
 def normalize_pixels(images: DataFrame, model_name: str) -> DataFrame:
     """Per three-channel image: count, sum, min and max of the backbone-normalized float values."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             cols = b.to_pydict()
             out = {k: [] for k in STATS_SCHEMA.fieldNames()}
             for name, h, w, c, data in zip(cols["image_name"], cols["height"], cols["width"],
@@ -132,17 +139,23 @@ def normalize_pixels(images: DataFrame, model_name: str) -> DataFrame:
     return three.mapInArrow(run, STATS_SCHEMA)
 
 
+def photos_without_key(pixels: DataFrame) -> DataFrame:
+    """Photos whose key a photo with a smaller raw path holds: ``image_path, image_name, kept_path``.
+
+    Found from the path column alone, so no pixels are read.
+    """
+    keys = pixels.select("image_path", normalize_key("image_path").alias("image_name"))
+    shared = keys.groupBy("image_name").agg(F.min("image_path").alias("kept_path"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(shared.drop("n"), "image_name").where("image_path <> kept_path").select("image_path", "image_name", "kept_path")
+
+
 def one_photo_per_key(pixels: DataFrame) -> DataFrame:
     """Decoded photos with one photo per normalized key: the smallest raw path wins.
 
-    Shared keys are found from the path column alone; the few photos that lose
-    are removed by an anti join, broadcast when their count allows, so the
-    pixel bytes themselves are never shuffled.
+    The few photos that lose are removed by an anti join, broadcast when their
+    count allows, so the pixel bytes themselves are never shuffled.
     """
-    keys = pixels.select("image_path", normalize_key("image_path").alias("_k"))
-    shared = (keys.groupBy("_k").agg(F.min("image_path").alias("_keep"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1))
-    losers = keys.join(shared, "_k").where(F.col("image_path") != F.col("_keep")).select("image_path")
+    losers = photos_without_key(pixels).select("image_path")
     return pixels.join(broadcast_if_small(losers, MAX_BROADCAST_IMAGE_ROWS), "image_path", "left_anti")
 
 

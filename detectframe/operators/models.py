@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detectframe.functions import head as H
 from detectframe.functions import pixels as PX
+from detectframe.operators.images import pieces
 
 FEATURE_GRID = 3
 FEATURE_CHANNELS = 16
@@ -105,37 +106,83 @@ def pooled_backbone(images: np.ndarray, grid: int = FEATURE_GRID) -> np.ndarray:
     return out
 
 
+def load_pooled_backbone() -> Callable[[np.ndarray], np.ndarray]:
+    return pooled_backbone
+
+
+def rgb_images(batch: pa.RecordBatch, target: int | None = None) -> tuple[list[int], list[np.ndarray]]:
+    """Rows of a batch whose image decodes, and those images in three channels, squared to ``target`` if given."""
+    rows, images = [], []
+    shapes = zip(*(batch.column(c).to_pylist() for c in ("data", "height", "width", "n_channels")))
+    for row, (data, height, width, channels) in enumerate(shapes):
+        image = PX.as_image(data, height, width, channels)
+        if image is not None and channels in (1, 3):
+            image = image if target is None else PX.standardize(image, target)
+            rows.append(row)
+            images.append(np.repeat(image, 3, axis=2) if channels == 1 else image)
+    return rows, images
+
+
+def run_model(model: Callable[[np.ndarray], np.ndarray], images: list[np.ndarray]) -> list[np.ndarray]:
+    """The model's result for each image; images of one size go in together."""
+    if len({image.shape for image in images}) == 1:
+        return list(np.asarray(model(np.stack(images)), np.float32))
+    return [np.asarray(model(image[None]), np.float32)[0] for image in images]
+
+
 def extract_features(images: DataFrame, model_name: str,
-                     backbone: Callable[[np.ndarray], np.ndarray] = pooled_backbone) -> DataFrame:
-    """Run ``backbone`` over square images (batch by batch) into feature arrays per image and model.
+                     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = load_pooled_backbone) -> DataFrame:
+    """Feature arrays per image from the caller's backbone.
 
-    One-channel images are repeated to three channels first.  Rows that do not
-    decode, or images of different sizes in one batch, are handled one at a time.
+    ``load_model`` runs once in each task and returns the backbone: (n, height, width, 3) bytes to n
+    arrays.  One-channel images are repeated to three channels; those that do not decode give no row.
     """
     arrow = pa.schema([pa.field("image_name", pa.string()), pa.field("model_name", pa.string()),
                        pa.field("shape", pa.list_(pa.int32())), pa.field("values", pa.list_(pa.float32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            cols = b.to_pydict()
-            names, shapes, values = [], [], []
-            for name, h, w, c, d in zip(cols["image_name"], cols["height"], cols["width"],
-                                        cols["n_channels"], cols["data"]):
-                img = PX.as_image(d, h, w, c)
-                if img is None:
-                    continue
-                if img.shape[2] == 1:
-                    img = np.repeat(img, 3, axis=2)
-                feat = np.asarray(backbone(img[None]))[0].astype(np.float32)
-                names.append(name)
-                shapes.append([int(x) for x in feat.shape])
-                values.append(feat.ravel().tolist())
-            yield pa.RecordBatch.from_pydict({"image_name": names, "model_name": [model_name] * len(names),
-                                              "shape": shapes, "values": values}, schema=arrow)
+        model = load_model()
+        for batch in pieces(batches):
+            rows, decoded = rgb_images(batch)
+            features = run_model(model, decoded)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("image_name").take(pa.array(rows, pa.int64())), pa.array([model_name] * len(rows), pa.string()),
+                 pa.array([f.shape for f in features], pa.list_(pa.int32())), pa.array([f.ravel() for f in features], pa.list_(pa.float32()))], schema=arrow)
     out = images.select("image_name", "height", "width", "n_channels", "data").mapInArrow(run, FEATURE_SCHEMA)
     return out.withColumn("computed_at", F.current_timestamp())
 
 
+def load_color_detector(grid: int = 19, n_outputs: int = 275) -> Callable[[np.ndarray], np.ndarray]:
+    """A stand-in detector without training: each cell's mean red, green and blue times fixed weights."""
+    channel, output = np.arange(3)[:, None], np.arange(n_outputs)
+    weights = ((channel * 7 + output * 3) % 11 - 5) / 10
+
+    def detect(photos: np.ndarray) -> np.ndarray:
+        cell = photos.shape[1] // grid
+        means = photos.reshape(len(photos), grid, cell, grid, cell, 3).mean(axis=(2, 4)) / 255
+        return (means @ weights).reshape(len(photos), -1)
+    return detect
+
+
+def can_be_scored() -> Column:
+    """Whether a photo row has one or three channels and as many bytes as its shape says."""
+    size = F.col("height").cast("long") * F.col("width") * F.col("n_channels")
+    return F.coalesce(F.col("n_channels").isin(1, 3) & (F.col("height") > 0) & (F.col("width") > 0) & (F.length("data") == size), F.lit(False))
+
+
+def score_photos(photos: DataFrame, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], target: int = 608) -> DataFrame:
+    """``image_path, output``: the flat output of the caller's detector for each photo, squared to ``target`` first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model()
+        for batch in pieces(batches):
+            rows, squared = rgb_images(batch, target)
+            outputs = [o.ravel() for o in run_model(model, squared)]
+            yield pa.RecordBatch.from_arrays([batch.column("image_path").take(pa.array(rows, pa.int64())), pa.array(outputs, pa.list_(pa.float32()))],
+                                             names=["image_path", "output"])
+    columns = photos.select("image_path", "height", "width", "n_channels", "data")
+    return columns.where(can_be_scored()).mapInArrow(run, "image_path string, output array<float>")
+
+
 def training_table(features: DataFrame, targets: DataFrame) -> DataFrame:
     """Per image: feature values and its target cells (only images with both)."""
     cells = F.collect_list(F.struct("cell_y", "cell_x", "center_x", "center_y", "sqrt_w", "sqrt_h",

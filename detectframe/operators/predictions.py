@@ -11,6 +11,8 @@ the wide array is never duplicated per slot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def output_checks(outputs: DataFrame) -> DataFrame:
     """Adds ``actual_length``, ``length_ok`` and ``has_nan`` to layout-joined outputs."""
     n = F.size("output")
     return (outputs.withColumn("actual_length", n.cast("int"))
-            .withColumn("length_ok", n == F.col("expected_length"))
+            .withColumn("length_ok", F.coalesce(n == F.col("expected_length"), F.lit(False)))
             .withColumn("has_nan", F.coalesce(F.exists("output", lambda x: F.isnan(x)), F.lit(False))))
 
 
@@ -119,6 +121,12 @@ def grid_slots(outputs: DataFrame) -> DataFrame:
     return outputs.select("output_id", F.inline(slots))
 
 
+def slot_values() -> Column:
+    """All slots of a layout-joined output of the right length, with their raw values, as an array."""
+    g, a = F.col("grid"), F.col("n_anchors")
+    return F.transform(F.sequence(F.lit(0), g * g * a - 1), lambda s: _slot_struct(s, g, a, F.col("depth"), F.col("n_classes"), True))
+
+
 def unpack_predictions(outputs: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per slot of each layout-joined output of the right length.
 
@@ -126,11 +134,8 @@ def unpack_predictions(outputs: DataFrame, extra: list[str] | None = None) -> Da
     names layout or key columns to carry along.
     """
     extra = extra or []
-    g, a = F.col("grid"), F.col("n_anchors")
     ok = outputs.where(F.size("output") == F.col("expected_length"))
-    slots = F.transform(F.sequence(F.lit(0), g * g * a - 1),
-                        lambda s: _slot_struct(s, g, a, F.col("depth"), F.col("n_classes"), True))
-    return ok.select("output_id", *extra, F.inline(slots)).drop("slot")
+    return ok.select("output_id", *extra, F.inline(slot_values())).drop("slot")
 
 
 def decode_columns(slots: DataFrame) -> DataFrame:
@@ -169,11 +174,11 @@ def best_class(probs: Column) -> Column:
     return F.struct((-top["neg_i"] + 1).cast("int").alias("best_class"), top["p"].alias("best_prob"))
 
 
-def keep_confident(decoded: DataFrame, min_conf: float = 0.5) -> DataFrame:
-    """Decoded slots with ``pred_conf >= min_conf`` with sizes squared and the best class."""
+def keep_confident(decoded: DataFrame, min_conf: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
+    """Decoded slots with ``pred_conf >= min_conf`` with sizes squared, the best class and the ``keep`` columns."""
     bc = best_class(F.col("class_probs"))
     return (decoded.where((F.col("pred_conf") >= F.lit(min_conf)) & ~F.isnan("pred_conf"))
-            .select("output_id", "cell_y", "cell_x", "anchor_idx", "pred_x", "pred_y",
+            .select("output_id", *keep, "cell_y", "cell_x", "anchor_idx", "pred_x", "pred_y",
                     (F.col("pred_sqrt_w") * F.col("pred_sqrt_w")).alias("width"),
                     (F.col("pred_sqrt_h") * F.col("pred_sqrt_h")).alias("height"),
                     "pred_conf", bc["best_class"].alias("best_class"), bc["best_prob"].alias("best_prob")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 # Row limits for sides that are broadcast when small.
 MAX_BROADCAST_RUNS = 100_000          # run layouts (a few hundred bytes each)
-MAX_BROADCAST_ANCHORS = 1_000_000     # anchor rows (a few dozen bytes each)
 MAX_BROADCAST_IMAGE_ROWS = 500_000    # per-image truth rows (a few hundred bytes each)
 
 

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detectframe.functions.geometry import grid_cell
+from detectframe.operators.images import pieces
 
 N_CLASSES = 50
 N_ANCHORS = 5
+TENSOR_ROWS = 32        # dense tensors that a task builds before it hands them on
 
 
 def grid_of(input_size: Column | int) -> Column:
@@ -70,6 +72,14 @@ def cell_targets(prepared: DataFrame, grid: int | Column, keys: Sequence[str] =
                           "category_label")
 
 
+def lost_objects(prepared: DataFrame, grid: int | Column, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: objects with a negative center or size, and those that another object of their cell replaces."""
+    negative = prepared.groupBy(*keys).agg(F.count_if(F.expr("center_x < 0 OR center_y < 0 OR width_x < 0 OR width_y < 0")).alias("n_negative"))
+    shared = (resolve_cell_collisions(assign_grid_cells(targetable(prepared), grid, grid), keys)
+              .groupBy(*keys).agg(F.sum(F.col("n_objects") - 1).alias("n_lost")))
+    return negative.join(shared, list(keys), "left").na.fill(0, ["n_lost"])
+
+
 def target_report(prepared: DataFrame, grid: int | Column) -> DataFrame:
     """Objects that do not become targets: ``dropped_negative`` (a negative center or size)
     and ``lost_to_collision`` (another object of the same cell wins), as ``reason, n_objects``."""
@@ -135,7 +145,7 @@ def densify_targets(encoded: DataFrame, grid_h: int = 9, grid_w: int = 9, n_anch
     weights = np.arange(1, size + 1, dtype=np.float64)
 
     def run(batches):
-        for b in batches:
+        for b in pieces(batches, TENSOR_ROWS):
             names = b.column("image_name").to_pylist()
             dense = np.zeros((len(names), grid_h * grid_w, n_anchors, depth), np.float32)
             for i, entries in enumerate(b.column("cells").to_pylist()):

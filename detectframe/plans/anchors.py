@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detectframe.operators import anchors as AO
-from detectframe.plans.preparation import prepared_boxes
+from detectframe.plans.preparation import prepared_boxes, unnumbered_boxes
 from detectframe.plans.scoring import ANCHORS_CTE
 from detectframe.plans.sql import PREPARED_CTE
-from detectframe.session import output_path, work_dir
+from detectframe.session import finish_run, output_path, work_dir
 from detectframe.sources import anchors as AN
 from detectframe.sources.tables import Tables
 
@@ -57,19 +57,19 @@ def anchor_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     sets: dict[str, list[tuple[float, float]]] = {}
     for r in rows:
         sets.setdefault(r.file_name, []).append((r.anchor_w, r.anchor_h))
-    return AO.anchor_mse(box_sizes(spark, data_dir), sets)
+    return AO.anchor_mse(unnumbered_boxes(spark, data_dir), sets)
 
 
-def anchor_silhouette(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE) -> DataFrame:
-    """Silhouette of the box sizes clustered by nearest anchor of one file (one row)."""
-    n, score = AO.silhouette(box_sizes(spark, data_dir), anchor_set(spark, data_dir, file_name))
+def squared_silhouette(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE) -> DataFrame:
+    """Silhouette, over squared distances, of the box sizes clustered by nearest anchor of one file (one row)."""
+    n, score = AO.silhouette(unnumbered_boxes(spark, data_dir), anchor_set(spark, data_dir, file_name))
     schema = "file_name string, n_clusters int, silhouette double"
     return spark.createDataFrame([(file_name, int(n), score)], schema)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)
-    return box_sizes(spark, data_dir).select("width_x", "width_y").checkpoint()
+    return unnumbered_boxes(spark, data_dir).select("width_x", "width_y").checkpoint()
 
 
 FIT_SCHEMA = T.StructType([T.StructField("anchor_idx", T.IntegerType()), T.StructField("anchor_w", T.DoubleType()),
@@ -97,7 +97,9 @@ def sweep_anchors(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   seed: int = AO.DEFAULT_SEED) -> DataFrame:
     """k-means for k = 1..10: writes one anchor file per k and returns every set with its error."""
     sweep = sweep_frame(spark, data_dir, seed)
-    AN.write_anchor_sets(sweep, output_path(spark, "anchor_sets", out_dir))
+    folder = output_path(spark, "anchor_sets", out_dir)
+    AN.write_anchor_sets(sweep, folder)
+    finish_run(spark, folder)
     return sweep
 
 
@@ -105,6 +107,7 @@ def write_anchors(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The sweep's anchor sets written as one text file per k, then read back."""
     folder = output_path(spark, "anchor_sets", out_dir)
     AN.write_anchor_sets(sweep_frame(spark, data_dir), folder)
+    finish_run(spark, folder)
     return AN.read_anchor_sets(spark, folder)
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detectframe.functions import head as H
+from detectframe.functions.keys import normalize_key
 from detectframe.operators import features as FE
 from detectframe.operators import images as I
 from detectframe.operators import models as M
 from detectframe.plans.anchors import anchor_set
 from detectframe.plans.assets import LATEST_CTE
 from detectframe.plans.targets import run_row, training_targets_frame
-from detectframe.session import output_path
+from detectframe.session import finish_run, output_path
 from detectframe.sources.tables import Tables
 
 DEFAULT_MODEL = "resnet"
@@ -73,10 +76,25 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
-def extract_features(spark: SparkSession, data_dir: str, model_name: str = "pooled") -> DataFrame:
-    """Backbone features of every decoded photo, squared to 608 first (default: a pooled-statistics backbone)."""
+def extract_features(spark: SparkSession, data_dir: str, model_name: str = "pooled",
+                     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = M.load_pooled_backbone) -> DataFrame:
+    """Features of every decoded photo, squared to 608 first, from the caller's backbone (default: pooled statistics)."""
     images = I.standardize_images(I.image_table(Tables(spark, data_dir).photo_pixels))
-    return M.extract_features(images, model_name)
+    return M.extract_features(images, model_name, load_model)
+
+
+def score_photos(spark: SparkSession, data_dir: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = M.load_color_detector,
+                 out_dir: str | None = None) -> DataFrame:
+    """Raw outputs of the caller's detector for every photo, ready for decoding (default: a stand-in that sees mean colors).
+
+    Photos that can't be scored, for their channels or their length, are written as ``not_scored`` into a new run
+    folder under ``out_dir`` (default ``<work dir>/score_photos``).
+    """
+    photos = Tables(spark, data_dir).photo_pixels
+    root = output_path(spark, "score_photos", out_dir)
+    photos.where(~M.can_be_scored()).drop("data").write.mode("errorifexists").parquet(f"{root}/not_scored")
+    finish_run(spark, root)
+    return M.score_photos(photos, load_model).select("image_path", normalize_key("image_path").alias("image_name"), "output")
 
 
 APPLY_HEAD_SQL = f"""

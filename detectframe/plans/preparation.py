@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from detectframe.operators import annotations as A
 from detectframe.operators import boxes as B
 from detectframe.plans.sql import PREPARED_CTE, TOP_CATEGORIES_CTE, key_sql
-from detectframe.session import output_path, work_dir
+from detectframe.session import finish_run, output_path, work_dir
 from detectframe.sources.tables import Tables
 
 
@@ -22,6 +22,12 @@ def prepared_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.prepare_boxes(t.category_list, t.box_list, t.photo_files)
 
 
+def unnumbered_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared center boxes without object numbers, for jobs that don't need them."""
+    t = Tables(spark, data_dir)
+    return A.unnumbered_boxes(t.category_list, t.box_list, t.photo_files)
+
+
 def prepared_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared center boxes computed once and saved as a reliable checkpoint.
 
@@ -79,8 +85,7 @@ WHERE category_label IN (SELECT category_label FROM top_categories)
 def category_box_stats(spark: SparkSession, data_dir: str, n: int = A.TOP_CATEGORIES) -> DataFrame:
     """After squaring photos to 608: box count and mean size of each top-``n`` category."""
     t = Tables(spark, data_dir)
-    prepared = A.prepare_boxes(t.category_list, t.box_list, t.photo_files)
-    return A.category_box_stats(prepared, t.category_list, n)
+    return A.category_box_stats(A.unnumbered_boxes(t.category_list, t.box_list, t.photo_files), t.category_list, n)
 
 
 CATEGORY_BOX_STATS_SQL = f"""
@@ -93,7 +98,7 @@ GROUP BY category_label
 
 def box_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, prepared boxes whose center, size or extent leaves the squared photo."""
-    return A.box_quality_report(prepared_boxes(spark, data_dir))
+    return A.box_quality_report(unnumbered_boxes(spark, data_dir))
 
 
 BOX_QUALITY_REPORT_SQL = f"""
@@ -259,10 +264,11 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes, into a new run folder under ``out_dir`` (default: the work folder's ``prepare_dataset``):
     ``boxes`` the prepared center boxes, ``quarantine`` pairs that cannot be
-    prepared with their reason, ``unmatched`` list rows without a partner, and
-    ``images`` the photos squared to 608 x 608 by key.  Every table is written
+    prepared with their reason, ``unmatched`` list rows without a partner,
+    ``images`` the photos squared to 608 x 608 by key, and ``left_out_photos``
+    those whose key another photo holds.  Every table is written
     into a new run folder, so a rerun after a stop writes a complete new copy
-    (never appending to a partial one) and returns it.
+    (never appending to a partial one) and returns it; ``session.newest_run`` finds it later.
     """
     from detectframe.operators import images as I
 
@@ -272,7 +278,9 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A.prepare_boxes(cats, boxes, photos).write.mode("errorifexists").parquet(f"{root}/boxes")
     A.quarantine_pairs(cats, boxes, photos).write.mode("errorifexists").parquet(f"{root}/quarantine")
     A.unmatched_rows(cats, boxes).write.mode("errorifexists").parquet(f"{root}/unmatched")
+    I.photos_without_key(t.photo_pixels).write.mode("errorifexists").parquet(f"{root}/left_out_photos")
     I.write_image_table(I.standardize_images(I.image_table(I.one_photo_per_key(t.photo_pixels))), f"{root}/images")
+    finish_run(spark, root)
     return spark.read.parquet(f"{root}/boxes").select(*A.PREPARED_COLUMNS)
 
 

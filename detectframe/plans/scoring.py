@@ -63,7 +63,12 @@ def scoped_outputs(spark: SparkSession, data_dir: str, scope: str = "unpack") ->
 def scored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared boxes of the images that have outputs; the lists are cut down to those before any other step."""
     t = Tables(spark, data_dir)
-    scored = t.raw_outputs.select(F.col("image_name").alias("scored_name")).distinct()
+    return boxes_of_scored(t, t.raw_outputs)
+
+
+def boxes_of_scored(t: Tables, outputs: DataFrame) -> DataFrame:
+    """Prepared boxes of the images that ``outputs`` names."""
+    scored = outputs.select(F.col("image_name").alias("scored_name")).distinct()
     only = lambda df, name: df.join(scored, normalize_key(name) == F.col("scored_name"), "left_semi")
     return A.prepare_boxes(only(t.category_list, "image_name"), only(t.box_list, "image_name"), only(t.photo_files, "image_path"))
 
@@ -225,7 +230,11 @@ def scoring_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ``nan_value`` (a NaN anywhere in it), ``no_anchors`` (the run's anchor file
     gives fewer anchors than the run uses).  An output can have several.
     """
-    checked = PR.output_checks(layout_outputs(spark, data_dir))
+    return left_out(PR.output_checks(layout_outputs(spark, data_dir)))
+
+
+def left_out(checked: DataFrame) -> DataFrame:
+    """Checked outputs that can't be scored, one row for each reason."""
     bad = F.array_compact(F.array(F.when(~F.col("length_ok"), F.lit("wrong_length")),
                                   F.when(F.col("has_nan"), F.lit("nan_value")),
                                   F.when(~F.col("anchors_ok"), F.lit("no_anchors"))))

@@ -8,12 +8,14 @@ replaced.  Only a local session without one gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Settings every job relies on: adaptive execution (partition coalescing and
 # skew-join splitting), UTC timestamps and Arrow transfer for Python steps.
@@ -30,6 +32,9 @@ RECOMMENDED_CONF = {
 }
 
 
+FINISHED_RUNS = "finished_at long, run string"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "detectframe") -> SparkSession:
     """A session with the recommended settings; the web UI stays off."""
@@ -86,19 +91,28 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     return f"{base}/{run_stamp()}"
 
 
-def state_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """The lasting folder of a stream (checkpoint and versioned outputs), reused on restart."""
-    return out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/{name}"
+def data_name(data_dir: str) -> str:
+    """A folder name for the output made from one data folder."""
+    return re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.strip("/"))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def finish_run(spark: SparkSession, path: str) -> None:
+    """Record a run folder as complete, which makes it the newest one for readers of its parent folder."""
+    base, run = path.rsplit("/", 1)
+    (spark.createDataFrame([(time.time_ns(), run)], FINISHED_RUNS).coalesce(1)
+     .write.mode("append").parquet(f"{base}/finished"))
 
 
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def newest_run(spark: SparkSession, base: str) -> str | None:
+    """The run folder under ``base`` that was completed last; runs that stopped halfway don't count."""
+    try:
+        finished = spark.read.schema(FINISHED_RUNS).parquet(f"{base}/finished")
+    except AnalysisException:
+        return None
+    newest = finished.agg(F.max(F.struct("finished_at", "run")).alias("newest")).first().newest
+    return f"{base}/{newest.run}" if newest else None
+
+
+def state_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The lasting folder of a stream (checkpoint and versioned outputs), reused on restart."""
+    return out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/{name}"

@@ -63,6 +63,9 @@ RUNS = T.StructType([
     T.StructField("started_at", T.TimestampType()),
 ])
 
+# Runs of multi-scale training: one row per round.
+ROUND_RUNS = T.StructType([*RUNS.fields[:2], T.StructField("round", T.IntegerType()), *RUNS.fields[2:]])
+
 TRAIN_LOG = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("run_id", T.LongType()),
@@ -108,6 +111,8 @@ SCHEMAS = {
     "runs": RUNS,
     "train_log": TRAIN_LOG,
     "raw_outputs": RAW_OUTPUTS,
+    "round_runs": ROUND_RUNS,
+    "round_outputs": RAW_OUTPUTS,
     "anchor_files": ANCHOR_FILES,
     "list_files": LIST_FILES,
 }

@@ -8,7 +8,7 @@ import os
 import pytest
 
 TABLES = ["category_list", "box_list", "photo_files", "photo_pixels", "features", "runs",
-          "train_log", "raw_outputs", "anchor_files", "list_files"]
+          "train_log", "raw_outputs", "anchor_files", "list_files", "round_runs", "round_outputs"]
 
 
 def data_root() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def test_fit_is_independent_of_partitioning(spark, sf001):
     assert [(round(w, 9), round(h, 9), n) for w, h, n in a] == [(round(w, 9), round(h, 9), n) for w, h, n in b]
 
 
-def test_silhouette_runs(spark, sf001):
-    r = P.anchor_silhouette(spark, sf001).first()
-    assert r.n_clusters >= 2 and -1 <= r.silhouette <= 1
+def test_silhouette_matches_every_pair(spark):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(c, .05, (15, 2)) for c in ((.2, .3), (.5, .5), (.8, .4))])
+    anchors = [(.2, .3), (.5, .5), (.8, .4)]
+    label = ((points[:, None] - np.array(anchors)) ** 2).sum(2).argmin(1)
+    squared = ((points[:, None] - points) ** 2).sum(2)
+    scores = []
+    for i, own in enumerate(label):
+        mean = {c: squared[i, label == c].sum() / ((label == c).sum() - (c == own)) for c in range(3)}
+        a, b = mean[own], min(v for c, v in mean.items() if c != own)
+        scores.append((b - a) / max(a, b))
+    n, score = AO.silhouette(spark.createDataFrame(points.tolist(), "width_x double, width_y double"), anchors)
+    assert n == 3 and score == pytest.approx(np.mean(scores))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from detectframe.functions import pixels as PX
+from detectframe.operators import images as I
 from detectframe.plans import images as P
+from detectframe.session import newest_run
 
 
 def _photos(sf_dir):
@@ -112,3 +115,20 @@ def test_normalize_pixels(spark, sf001, model):
         g = got[_key(r["image_path"])]
         assert g.n_values == v.size and g.sum_values == pytest.approx(v.sum(), rel=1e-9)
         assert g.min_value == pytest.approx(v.min()) and g.max_value == pytest.approx(v.max())
+
+
+def test_large_batches_leave_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(20))})
+    got = list(I.pieces(iter([batch]), 8))
+    assert [b.num_rows for b in got] == [8, 8, 4] and [x for b in got for x in b.column("n").to_pylist()] == list(range(20))
+
+
+def test_photos_with_a_taken_key_are_reported(spark, tmp_path):
+    # Made-up photos: two files share a key once their endings are gone.
+    rows = [("img/a/x.jpg", 1, 1, 3, b"abc"), ("img/a/x.png", 1, 1, 3, b"def"), ("img/a/y.jpg", 1, 1, 3, b"ghi")]
+    photos = spark.createDataFrame(rows, "image_path string, height int, width int, n_channels int, data binary")
+    photos.write.parquet(str(tmp_path / "photo_pixels.parquet"))
+    kept = P.standardize_photos(spark, str(tmp_path), target=4, out_dir=str(tmp_path / "out"))
+    assert sorted(r.image_name for r in kept.collect()) == ["/a/x", "/a/y"]
+    report = spark.read.parquet(newest_run(spark, str(tmp_path / "out")) + "/left_out").collect()
+    assert [tuple(r) for r in report] == [("img/a/x.png", "/a/x", "img/a/x.jpg")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same, latest_run
 from detectframe.functions import head as H
+from detectframe.functions import pixels as PX
 from detectframe.operators import loss as L
 from detectframe.operators import models as M
 from detectframe.plans import models as P
@@ -102,3 +103,46 @@ def test_fit_head_lowers_the_loss(spark, sf001, tmp_path):
 def test_extract_features(spark, sf001):
     rows = P.extract_features(spark, sf001).collect()
     assert rows and all(list(r.shape) == [3, 3, 16] and len(r["values"]) == 144 for r in rows)
+
+
+def corner_model():
+    """A loader of a model that returns each photo's first pixel and its mean."""
+    def load():
+        return lambda photos: np.concatenate([photos[:, 0, 0].astype(float), photos.mean(axis=(1, 2, 3))[:, None]], axis=1)
+    return load
+
+
+@pytest.fixture
+def photos(spark):
+    # Made-up photos: color, gray, one with an alpha channel, one cut short, one without pixels.
+    rng = np.random.default_rng(8)
+    pixels = {c: rng.integers(0, 256, (6, 6, c), dtype=np.uint8) for c in (3, 1, 4)}
+    rows = [(f"img/{c}.jpg", 6, 6, c, bytearray(p.tobytes())) for c, p in pixels.items()]
+    rows += [("img/short.jpg", 6, 6, 3, bytearray(b"abc")), ("img/none.jpg", None, None, None, None)]
+    return pixels, spark.createDataFrame(rows, "image_path string, height int, width int, n_channels int, data binary")
+
+
+def test_features_come_from_the_given_model(photos):
+    pixels, table = photos
+    got = {r.image_name: r["values"] for r in M.extract_features(table.withColumnRenamed("image_path", "image_name"), "corner", corner_model()).collect()}
+    assert got.keys() == {"img/3.jpg", "img/1.jpg"}
+    assert got["img/3.jpg"] == pytest.approx([*pixels[3][0, 0], pixels[3].mean()], rel=1e-5)
+    assert got["img/1.jpg"] == pytest.approx([*[pixels[1][0, 0, 0]] * 3, pixels[1].mean()], rel=1e-5)
+
+
+def test_scoring_uses_the_given_model_and_reports_the_rest(spark, photos, tmp_path):
+    pixels, table = photos
+    table.write.parquet(str(tmp_path / "photo_pixels.parquet"))
+    got = {r.image_name: r.output for r in P.score_photos(spark, str(tmp_path), corner_model(), out_dir=str(tmp_path / "out")).collect()}
+    want = PX.standardize(pixels[3], 608)
+    assert got.keys() == {"/3", "/1"} and got["/3"] == pytest.approx([*want[0, 0], want.mean()], rel=1e-5)
+    assert spark.read.parquet(latest_run(str(tmp_path / "out")) + "/not_scored").count() == 3
+
+
+def test_default_detector_sees_mean_colors():
+    photo = np.zeros((1, 608, 608, 3), np.uint8)
+    photo[0, :32, 32:64] = (255, 0, 51)
+    output = M.load_color_detector()(photo).reshape(19, 19, 275)
+    j = 17
+    assert output[0, 1, j] == pytest.approx(((j * 3) % 11 - 5) / 10 + .2 * ((14 + j * 3) % 11 - 5) / 10)
+    assert not output[1, 1].any()

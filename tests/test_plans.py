@@ -58,6 +58,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert scans and all("scored_at" not in line for line in scans)
 
 
+def test_category_stats_read_each_list_once(spark, sf001):
+    scans = [line for line in _formatted(preparation.category_box_stats(spark, sf001)).splitlines() if line.startswith("Location")]
+    assert sum("box_list" in s for s in scans) == 1
+    assert sum("category_list" in s for s in scans) == 2        # one of them finds the commonest categories
+
+
 def test_scoring_does_not_explode_outputs_into_slots(spark, sf001):
     plan = _plan(scoring.detection_loss(spark, sf001))
     assert "inline(transform(sequence" not in plan and "explode(transform(sequence" not in plan
