@@ -71,8 +71,9 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int, lead: int):
             for at in range(0, batch.num_rows, VECTOR_BLOCK):
                 part = batch.slice(at, VECTOR_BLOCK)
                 length, ids = part.column("length").to_numpy(), part.column("vec_id").to_numpy()
-                slack = 1 + 1e-9 * length[0] * lengths
-                open_ = np.flatnonzero(length[0] * lengths + slack >= best.least)      # vectors come longest first
+                longest = length.max()      # a task may read several sorted files one after the other
+                slack = 1 + 1e-9 * longest * lengths
+                open_ = np.flatnonzero(longest * lengths + slack >= best.least)
                 if not len(open_):
                     continue
                 vectors = matrix(part.column("parts"), queries.shape[1])
@@ -98,6 +99,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, lead: int = 16) -
     unique = queries.groupBy("vec_id").agg(F.min("parts").alias("parts"))
     n_blocks = -(-unique.count() // QUERY_BLOCK)
     stored = vectors.repartition("vec_id").sortWithinPartitions(F.desc("length"))
+    if n_blocks > 1:        # every block reads both tables
+        unique, stored = saved(unique, "top-k-queries"), saved(stored, "top-k-vectors")
     found = []
     for block in range(2 * n_blocks):        # twice as many, so that hashing rarely overfills one
         rows = unique.where(F.pmod(F.xxhash64("vec_id"), F.lit(2 * n_blocks)) == block).toArrow() if n_blocks > 1 else unique.toArrow() if block == 0 else None

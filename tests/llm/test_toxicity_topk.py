@@ -7,6 +7,7 @@ import random
 import zlib
 
 from detectframe.llm.toxicity import document_toxicity, labelled_examples, score_toxicity, train
+from detectframe.llm import topk
 from detectframe.llm.topk import nearest_embeddings, scaled_integers, top_k
 
 
@@ -62,6 +63,14 @@ def test_top_k_matches_all_scores(spark):
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_with_many_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 8)
+    rng = random.Random(9)
+    rows = [(i, [rng.gauss(0, 1) * (1 + i % 7) for _ in range(8)]) for i in range(300)]
+    vectors = scaled_integers(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {tuple(r) for r in top_k(vectors, vectors.where("vec_id % 10 = 0"), 5).collect()} == brute(rows, lambda i: i % 10 == 0, 5)
+
+
 def test_stored_embeddings(spark, sf001):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
     assert {tuple(r) for r in nearest_embeddings(spark, sf001).collect()} == brute(rows, lambda i: i % 100 == 0, 10)
