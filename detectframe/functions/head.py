@@ -61,19 +61,14 @@ def d_sqrt_size(t: np.ndarray, p: np.ndarray) -> np.ndarray:
     return np.where(f > 0, d, 0.0)
 
 
-def _iou(tb, pb, extent):
-    """IoU of truth box ``tb`` (cx, cy, w, h) against boxes ``pb`` (A, 4), as corners times ``extent``."""
-    def corners(c, s):
-        return (c - s / 2.0) * extent, (c + s / 2.0) * extent
-    l1, r1 = corners(tb[0], tb[2])
-    t1, b1 = corners(tb[1], tb[3])
-    l2, r2 = corners(pb[:, 0], pb[:, 2])
-    t2, b2 = corners(pb[:, 1], pb[:, 3])
-    inter = (np.maximum(0.0, np.minimum(r1, r2) - np.maximum(l1, l2))
-             * np.maximum(0.0, np.minimum(b1, b2) - np.maximum(t1, t2)))
-    a1 = (tb[2] * extent) * (tb[3] * extent)
-    a2 = (pb[:, 2] * extent) * (pb[:, 3] * extent)
-    union = a1 + a2 - inter
+def _iou(truth, boxes, extent: float) -> np.ndarray:
+    """IoU of boxes, each given as (center x, center y, width, height) arrays, as corners times ``extent``."""
+    def overlap(c1, s1, c2, s2):
+        return np.maximum(0.0, np.minimum((c1 + s1 / 2.0) * extent, (c2 + s2 / 2.0) * extent)
+                          - np.maximum((c1 - s1 / 2.0) * extent, (c2 - s2 / 2.0) * extent))
+    (x1, y1, w1, h1), (x2, y2, w2, h2) = truth, boxes
+    inter = overlap(x1, w1, x2, w2) * overlap(y1, h1, y2, h2)
+    union = (w1 * extent) * (h1 * extent) + (w2 * extent) * (h2 * extent) - inter
     return np.where(union == 0, 0.0, inter / np.where(union == 0, 1.0, union))
 
 
@@ -81,7 +76,7 @@ def loss_and_grad(feats: np.ndarray, cells: list, W: np.ndarray, b: np.ndarray,
                   grid: int, n_classes: int, want_grad: bool = True):
     """Detection loss of a batch and its gradient in (W, b).
 
-    ``feats``: (n, grid*grid, channels).  ``cells``: per image a list of
+    ``feats``: (n, grid*grid, channels).  ``cells``: per image its rows of
     (cell_y, cell_x, center_x, center_y, sqrt_w, sqrt_h, category_label).
     Returns ``(loss, dW, db)`` (gradients None without ``want_grad``).
     """
@@ -91,46 +86,41 @@ def loss_and_grad(feats: np.ndarray, cells: list, W: np.ndarray, b: np.ndarray,
     z = logits.reshape(feats.shape[0], feats.shape[1], n_anchors, depth)
     conf = sigmoid(z[..., 4])
     loss = float(np.sum(NOOBJ_WEIGHT * conf * conf))
-    g = np.zeros_like(z) if want_grad else None
-    if want_grad:
-        g[..., 4] = NOOBJ_WEIGHT * 2 * conf * conf * (1 - conf)
-    pw, ph = anchors[:, 0], anchors[:, 1]
-    for i, img_cells in enumerate(cells):
-        for cy, cx, tx, ty, sw, sh, label in img_cells:
-            k = int(cy) * grid + int(cx)
-            s = z[i, k]                                      # (A, depth)
-            sx, sy = sigmoid(s[:, 0]), sigmoid(s[:, 1])
-            px, py = (sx + cx) / grid, (sy + cy) / grid
-            qw, qh = sqrt_size(s[:, 2], pw), sqrt_size(s[:, 3], ph)
-            ok = ~(np.isnan(px) | np.isnan(py) | np.isnan(qw) | np.isnan(qh))
-            iou = _iou((tx, ty, sw * sw, sh * sh), np.stack([px, py, qw * qw, qh * qh], axis=1), float(grid))
-            if not ok.any():
-                continue
-            best = iou[ok].max()
-            r = ok & (iou == best)
-            m = float(r.sum())
-            c = conf[i, k]
-            probs = softmax(s[:, 5:])
-            onehot = np.zeros(n_classes)
-            onehot[int(label) - 1] = 1.0
-            for a in np.nonzero(r)[0]:
-                w5 = LOC_WEIGHT / m
-                ex, ey, ew, eh = px[a] - tx, py[a] - ty, qw[a] - sw, qh[a] - sh
-                loss += w5 * (ex * ex + ey * ey + ew * ew + eh * eh)
-                loss += (1 - c[a]) ** 2 - NOOBJ_WEIGHT * c[a] ** 2
-                diff = probs[a] - onehot
-                loss += float(np.sum(diff * diff))
-                if want_grad:
-                    ga = g[i, k, a]
-                    ga[0] += w5 * 2 * ex * sx[a] * (1 - sx[a]) / grid
-                    ga[1] += w5 * 2 * ey * sy[a] * (1 - sy[a]) / grid
-                    ga[2] += w5 * 2 * ew * d_sqrt_size(s[a:a + 1, 2], pw[a:a + 1])[0]
-                    ga[3] += w5 * 2 * eh * d_sqrt_size(s[a:a + 1, 3], ph[a:a + 1])[0]
-                    ga[4] += (-2 * (1 - c[a]) - 2 * NOOBJ_WEIGHT * c[a]) * c[a] * (1 - c[a])
-                    p = probs[a]
-                    ga[5:] += 2 * p * (diff - np.sum(p * diff))
+
+    image = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    truth = np.concatenate([np.zeros((0, 7)), *(np.reshape(c, (-1, 7)) for c in cells)])
+    cy, cx, tx, ty, sw, sh, label = truth.T[..., None]       # (objects, 1), against (objects, A) below
+    cell = (cy * grid + cx).astype(int)[:, 0]
+    s = z[image, cell]
+    sx, sy = sigmoid(s[..., 0]), sigmoid(s[..., 1])
+    px, py = (sx + cx) / grid, (sy + cy) / grid
+    qw, qh = sqrt_size(s[..., 2], anchors[:, 0]), sqrt_size(s[..., 3], anchors[:, 1])
+    ok = ~np.isnan(px + py + qw + qh)
+    iou = np.where(ok, _iou((tx, ty, sw * sw, sh * sh), (px, py, qw * qw, qh * qh), float(grid)), -np.inf)
+    responsible = ok & (iou == iou.max(axis=1, keepdims=True))
+
+    # From here on, one row for each responsible anchor of an object.
+    row, anchor = np.nonzero(responsible)
+    s, sx, sy = s[responsible], sx[responsible], sy[responsible]
+    weight = LOC_WEIGHT / responsible.sum(axis=1)[row]
+    ex, ey, ew, eh = ((p - t)[responsible] for p, t in ((px, tx), (py, ty), (qw, sw), (qh, sh)))
+    c = conf[image[row], cell[row], anchor]
+    probs = softmax(s[:, 5:])
+    diff = probs.copy()
+    diff[np.arange(len(row)), label[row, 0].astype(int) - 1] -= 1.0
+    loss += float(np.sum(weight * (ex * ex + ey * ey + ew * ew + eh * eh)) + np.sum((1 - c) ** 2 - NOOBJ_WEIGHT * c ** 2)
+                  + np.sum(diff * diff))
     if not want_grad:
         return loss, None, None
+    g = np.zeros_like(z)
+    g[..., 4] = NOOBJ_WEIGHT * 2 * conf * conf * (1 - conf)
+    np.add.at(g, (image[row], cell[row], anchor), np.column_stack([
+        weight * 2 * ex * sx * (1 - sx) / grid,
+        weight * 2 * ey * sy * (1 - sy) / grid,
+        weight * 2 * ew * d_sqrt_size(s[:, 2], anchors[anchor, 0]),
+        weight * 2 * eh * d_sqrt_size(s[:, 3], anchors[anchor, 1]),
+        (-2 * (1 - c) - 2 * NOOBJ_WEIGHT * c) * c * (1 - c),
+        2 * probs * (diff - np.sum(probs * diff, axis=1, keepdims=True))]))
     gl = g.reshape(logits.shape)
     dW = np.einsum("ncf,nck->fk", feats, gl)
     db = gl.sum(axis=(0, 1))

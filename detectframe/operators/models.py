@@ -191,12 +191,13 @@ def training_table(features: DataFrame, targets: DataFrame) -> DataFrame:
     return features.join(per_image, "image_name")
 
 
-def _batch_arrays(batch: pa.RecordBatch, grid: int, channels: int):
-    vals = batch.column("values").to_pylist()
-    feats = np.asarray(vals, dtype=np.float64).reshape(len(vals), grid * grid, channels)
-    cells = [[(c["cell_y"], c["cell_x"], c["center_x"], c["center_y"], c["sqrt_w"], c["sqrt_h"], c["category_label"])
-              for c in img] for img in batch.column("cells").to_pylist()]
-    return feats, cells
+def _batch_arrays(batch: pa.RecordBatch, grid: int, channels: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Features of a batch's images, and for each image its target cells as rows of numbers."""
+    feats = batch.column("values").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    cells = batch.column("cells")
+    rows = np.column_stack([x.to_numpy(zero_copy_only=False).astype(np.float64) for x in cells.flatten().flatten()])
+    ends = np.cumsum(cells.value_lengths().to_numpy(zero_copy_only=False))
+    return feats.reshape(batch.num_rows, grid * grid, channels), np.split(rows, ends[:-1])
 
 
 def loss_and_gradient(table: DataFrame, W: np.ndarray, b: np.ndarray, anchors: np.ndarray, n_classes: int,

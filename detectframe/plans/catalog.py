@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from detectframe.operators import catalog as C
 from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE
+from detectframe.sources.lists import parse_lines, split_lines
 from detectframe.sources.lists import read_annotation_list as parse_list_files
 from detectframe.sources.tables import Tables
 
@@ -79,9 +80,7 @@ FROM p, range(1, 4) e(epoch)
 def union_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered category rows appended after the category list, renumbered after it."""
     t = Tables(spark, data_dir)
-    files = t.list_files
-    parsed = (parse_list_files(files).where((F.col("kind") == "category") & F.col("parsed"))
-              .join(files.select("file_name", "delivered_at"), "file_name"))
+    parsed = parse_lines(split_lines(t.list_files.where("kind = 'category'"))).where("parsed")
     # Buckets follow the right side's order (delivery, file, line range), so a
     # single large delivery is still numbered in many parallel pieces.
     bucket = F.struct("delivered_at", "file_name", F.floor(F.col("line_number") / 65536).alias("_r"))
