@@ -55,6 +55,17 @@ def test_gradient_matches_finite_differences():
     assert db[j] == pytest.approx(num, rel=1e-3, abs=1e-5)
 
 
+def test_tied_anchors_share_an_object_and_empty_images_count():
+    """With zero weights both equal anchors predict the same box, so each bears half of its error."""
+    anchors = np.array([[0.3, 0.3], [0.3, 0.3]])
+    size = float(H.sqrt_size(np.zeros(1), np.array([0.3]))[0])
+    cells = [[(0, 0, 0.5, 0.5, size + 0.1, size, 2)], []]
+    loss, _, db = H.loss_and_grad(np.ones((2, 1, 1)), cells, np.zeros((1, 14)), np.zeros(14), anchors, 1, 2)
+    no_object, confidence, category = 2 * 2 * 0.5 * 0.25, 2 * (0.25 - 0.5 * 0.25), 2 * (0.25 + 0.25)
+    assert np.isclose(loss, no_object + confidence + category + 5 * 0.1 ** 2)
+    assert np.allclose(db[:7], db[7:])
+
+
 def test_numpy_loss_equals_spark_scoring(spark):
     feats, cells, anchors, W, b, C = _toy(n=4)
     A = anchors.shape[0]
