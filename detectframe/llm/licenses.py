@@ -1,9 +1,12 @@
-"""License notices in documents: exact phrases, and lines that nearly contain a known notice.
-
-Lines and notices are compared as sets of words.  Words are ordered by how many lines of the corpus hold
-them, rarest first.  A line that holds at least ``containment`` of a notice's words must hold one of the
-first few in that order (the notice's prefix), have enough notice words at all (length), and still have
-enough of them from the shared word on (position).  Only lines that pass are compared in full.
+"""License notices in documents: exact phrases, and blocks of words that nearly contain a known notice.
+
+A block is a run of words of one document, wherever its lines break, that is no longer than a notice with a
+fifth of other words between its own (for a containment of 0.8).  Texts are cut into overlapping stretches, so
+that every block lies whole in one of them, and stretches and notices are compared as sets of words first.
+Words are ordered by how many stretches of the corpus hold them, rarest first.  A stretch with a block that holds
+at least ``containment`` of a notice's words must hold one of the first few in that order (the notice's prefix),
+have enough notice words at all (length), and still have enough of them from the shared word on (position).
+Only in stretches that pass are the blocks themselves compared.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Notices as they usually stand on one line, by label.
+# Notices by label, as far as their wording is fixed.
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -56,30 +59,41 @@ def phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
     return F.when(likely, bound(tokens(text), places)).otherwise(F.array().cast("array<struct<label:string,place:bigint>>"))
 
 
+def best_block(stretch: Column, notice: Column, span: Column) -> Column:
+    """Most of a notice's words that one block of ``span`` words in a stretch holds."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(stretch) - span + 1))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(stretch, i, span), notice))))
+
+
 def notice_matches(rows: DataFrame, notices: Mapping[str, str], containment: float) -> DataFrame:
-    """(doc_id, text_key, label, share) for lines that hold at least ``containment`` of a notice's words."""
+    """(doc_id, text_key, label, share) for texts with a block that holds at least ``containment`` of a notice's words."""
     spark = rows.sparkSession
     stored = (spark.createDataFrame([*notices.items()], "label string, notice string")
-              .select("label", F.array_distinct(tokens(F.col("notice"))).alias("notice_words"))
+              .select("label", F.array_distinct(tokens(F.col("notice"))).alias("notice_words"),
+                      F.ceil(F.size(tokens(F.col("notice"))) / F.lit(containment) - 1e-9).cast("int").alias("span"))
               .withColumn("need", F.ceil(F.lit(containment) * F.size("notice_words") - 1e-9).cast("int")))
-    known = sorted({w for r in stored.collect() for w in r.notice_words})      # of the notices given, not of the corpus
-    least = min((r.need for r in stored.collect()), default=1)
-    lines = saved(
-        rows.select("row.doc_id", F.xxhash64("row.text").alias("text_key"), F.posexplode(F.split("row.text", "\n")).alias("line", "line_text"))
-        .select("doc_id", "text_key", "line", F.array_intersect(tokens(F.col("line_text")), F.array(*map(F.lit, known))).alias("held"))
-        .where(F.size("held") > 0), "license-lines")
-    frequency = lines.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n_lines"))
+    given = stored.collect()        # the notices, not the corpus
+    known = sorted({w for r in given for w in r.notice_words})
+    least, longest = min((r.need for r in given), default=1), max((r.span for r in given), default=1)
+    # Other words only keep their places.
+    placed = F.transform(tokens(F.col("row.text")), lambda w: F.when(w.isin(known), w))
+    cuts = lambda held: F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(held) - 1) / longest) - 1).cast("int")),
+                                    lambda k: F.slice(held, k * longest + 1, F.lit(2 * longest)))
+    stretches = saved(
+        rows.where("row.text IS NOT NULL")
+        .select("row.doc_id", F.xxhash64("row.text").alias("text_key"), F.explode(bound(placed, cuts)).alias("stretch"))
+        .withColumn("held", F.array_distinct(F.array_compact("stretch"))).where(F.size("held") >= least), "license-stretches")
+    frequency = stretches.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n_stretches"))
     words = stored.select("label", "need", F.size("notice_words").alias("size"), F.explode("notice_words").alias("word"))
-    rarest = Window.partitionBy("label").orderBy(F.coalesce("n_lines", F.lit(0)), "word")
+    rarest = Window.partitionBy("label").orderBy(F.coalesce("n_stretches", F.lit(0)), "word")
     prefix = (words.join(frequency, "word", "left").withColumn("position", F.row_number().over(rarest) - 1)
               .where(F.col("position") <= F.col("size") - F.col("need")).select("label", "word", "position", "need", "size"))
     # Both tables below hold the notices given, a few rows each.
-    shared = (lines.where(F.size("held") >= least).withColumn("word", F.explode("held")).join(F.broadcast(prefix), "word")
-              .where((F.size("held") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need"))))
-    pairs = shared.groupBy("doc_id", "text_key", "line", "held", "label").agg(F.count("*").alias("n_shared"))
-    share = F.size(F.array_intersect("held", "notice_words")) / F.size("notice_words")
-    return (pairs.join(F.broadcast(stored), "label").withColumn("share", share).where(F.size(F.array_intersect("held", "notice_words")) >= F.col("need"))
-            .groupBy("doc_id", "text_key", "label").agg(F.max("share").alias("share")))
+    shared = (stretches.withColumn("word", F.explode("held")).join(F.broadcast(prefix), "word")
+              .where((F.size("held") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need"))).drop("need", "size"))
+    near = (shared.join(F.broadcast(stored), "label").where(F.size(F.array_intersect("held", "notice_words")) >= F.col("need"))
+            .withColumn("n_held", best_block(F.col("stretch"), F.col("notice_words"), F.col("span"))).where("n_held >= need"))
+    return near.groupBy("doc_id", "text_key", "label").agg(F.max(F.col("n_held") / F.size("notice_words")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
@@ -89,7 +103,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``n_base`` counts all places of
     the phrases, ``first_word`` and ``last_word`` are the smallest and largest of them in words from 0.
     ``labels`` adds those of near notices.  ``score`` is 1 with a phrase, else the largest share of a notice that
-    one line holds, or 0.  A null text is empty.  Equal rows get equal results.
+    one block holds, or 0.  A null text is empty.  Equal rows get equal results.
     """
     rows = as_rows(docs)
     text = F.coalesce("row.text", F.lit(""))

@@ -20,10 +20,10 @@ def expected(text):
     words = words_of(text)
     places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i: i + len(phrase.split())] == phrase.split()]
     labels, share = {x for _, x in places}, 0.0
-    for line in (text or "").split("\n"):
-        held = set(words_of(line))
-        for label, notice in NOTICES.items():
-            want = set(words_of(notice))
+    for label, notice in NOTICES.items():
+        want, span = set(words_of(notice)), math.ceil(len(words_of(notice)) / 0.8 - 1e-9)
+        for i in range(len(words)):
+            held = set(words[i: i + span])
             if len(held & want) >= math.ceil(0.8 * len(want) - 1e-9):
                 labels.add(label)
                 share = max(share, len(held & want) / len(want))
@@ -56,6 +56,17 @@ def test_licenses_match_brute_force(spark):
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_wrapped_notices(spark):
+    """Notices wrapped over lines as they are published, also far inside a text and behind comment signs."""
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:")
+    mpl = ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed "
+           "with this\n# file, You can obtain one at")
+    texts = [(f"{label} {n}", "word " * n + text) for label, text in (("bsd", bsd), ("mpl-2.0", mpl)) for n in (0, 1, 22, 23, 40, 45, 46, 1000)]
+    got = scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(got) == len(texts) and all((r.labels, r.score) == (r.doc_id.split()[0], 1.0) for r in got)
+
+
 def test_stored_documents_licenses(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     got = rows_of(document_licenses(spark, sf0001))
