@@ -7,7 +7,9 @@ import random
 import re
 from collections import Counter
 
-from detectframe.llm.licenses import NOTICES, PHRASES, document_licenses, scan_licenses
+from pyspark.sql import functions as F
+
+from detectframe.llm.licenses import MARKS, NOTICES, PHRASES, document_licenses, scan_licenses
 from detectframe.llm.urls import RULES, judge_urls, page_verdicts
 
 
@@ -22,9 +24,11 @@ def expected(text):
     labels, share = {x for _, x in places}, 0.0
     for label, notice in NOTICES.items():
         want, span = set(words_of(notice)), math.ceil(len(words_of(notice)) / 0.8 - 1e-9)
-        for i in range(len(words)):
-            held = set(words[i: i + span])
-            if len(held & want) >= math.ceil(0.8 * len(want) - 1e-9):
+        name, versions, barred = MARKS.get(label, ("", "", ""))
+        for i, j in ((i, i + n) for i in range(len(words)) for n in range(1, span + 1)):
+            held = set(words[i: j])
+            marked = f" {name} ".replace("  ", "") in f" {' '.join(words[i: j])} " and (not versions or held & set(versions.split()))
+            if marked and not held & set(barred.split()) and len(held & want) >= math.ceil(0.8 * len(want) - 1e-9):
                 labels.add(label)
                 share = max(share, len(held & want) / len(want))
     base = sorted({x for _, x in places})
@@ -67,6 +71,21 @@ def test_wrapped_notices(spark):
     assert len(got) == len(texts) and all((r.labels, r.score) == (r.doc_id.split()[0], 1.0) for r in got)
 
 
+def test_similar_notices_are_told_apart(spark):
+    cases = {
+        "Licensed under CC BY 4.0.": "cc-by,cc-by-4.0", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0", "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by", "Licensed under CC BY 3.0.": "cc-by", "Acme SA. Licensed under CC BY 4.0. NC": "cc-by,cc-by-4.0",
+        "Licensed under CC BY v4.0": "cc-by,cc-by-4.0", "Licensed under CC BY-NC version 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0.": "cc-by,cc-by-4.0,cc-by-sa-4.0",
+        "Released under the Apache License.": "apache", "Released under the MIT License.": "mit,mit-notice",
+        "Released in May under pressure, the film lost its license.": "", "Released in May. " + "At sea. " * 9 + "At MIT, " + "at sea, " * 9 + "under the license": "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "",
+    }
+    got = scan_licenses(spark.createDataFrame([*cases.items()], "text string, doc_id string").select("text", F.col("text").alias("doc_id"))).collect()
+    assert {r.doc_id: r.labels for r in got} == cases
+
+
 def test_stored_documents_licenses(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     got = rows_of(document_licenses(spark, sf0001))
