@@ -120,12 +120,23 @@ def test_url_rules(spark):
 
 
 def test_mined_rules_carry_over(spark):
-    """Made-up pages: French pages of .net are blocked by rule, so French pages elsewhere are blocked by a mined one."""
-    rows = [(i, f"http://h{i}.example.{('net', 'com')[i % 2]}/{('fr', 'it')[i % 2]}/{i}") for i in range(200)]
-    rows += [(900, "http://q.example.org/fr/7"), (901, "http://q.example.org/it/7"), (902, "http://q.example.org/xx/7")]
+    """Made-up pages: pages under ``ads`` are blocked by rule for their language, so ``ads`` elsewhere is blocked by a mined one.
+
+    The language itself is what the rule tests under .net, and says nothing about other hosts.
+    """
+    rows = [(i, f"http://h{i}.example.{('net', 'com')[i % 2]}/{('fr/ads', 'it/news')[i % 2]}/{i}") for i in range(200)]
+    rows += [(900, "http://q.example.org/xx/ads/7"), (901, "http://q.example.org/it/7"), (902, "http://q.example.org/xx/7"), (903, "http://q.example.org/fr/7")]
     got = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
     assert (got[900].verdict, got[900].rule) == ("block", None) and got[900].confidence >= 0.8
     assert got[901].verdict == "allow" and got[0].verdict == "block"
+    assert (got[903].verdict, got[903].confidence) == ("allow", None)
+
+
+def test_common_verdict_makes_no_rule(spark):
+    """Made-up pages: nine in ten are blocked, with a query name or without, so the name says nothing."""
+    rows = [(i, f"http://a.example.com/{'de' if i % 10 == 0 else 'en'}/{i}{'?ref=x' if i // 10 % 2 else ''}") for i in range(200)]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame([*rows, (900, "http://b.example.org/en/7?ref=x")], "page_id long, url string")).collect()}
+    assert (got[900].verdict, got[900].confidence) == ("allow", None)
 
 
 def test_stored_pages(spark, sf001):
