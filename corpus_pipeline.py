@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from detectframe.llm.bpe import encode_documents
@@ -32,9 +32,14 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id from each group that shares four fifths of its five-word runs."""
-    verdicts = near_duplicate_groups(docs).where("kept").select("doc_id", "text_key")
-    return as_rows(docs).join(verdicts, _same_document(verdicts), "left_semi").select("row.*")
+    """The document of smallest id from each group that shares four fifths of its five-word runs, and one row of each document."""
+    document = lambda doc_id, text_key: F.struct(doc_id.cast("long").alias("doc_id"), text_key.alias("text_key"))
+    verdicts = near_duplicate_groups(docs).where("kept").select(document(F.col("doc_id"), F.col("text_key")).alias("kept_document")).distinct()
+    rows = as_rows(docs).withColumn("document", document(F.col("row.doc_id"), F.xxhash64("row.text")))
+    # Rows of one document can differ in other columns; their order as text settles which one stays.
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"row.`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).cast("string")
+    return (rows.join(verdicts, F.col("document") == F.col("kept_document"), "left_semi")
+            .groupBy("document").agg(F.min_by("row", others).alias("row")).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +52,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once, or several times."""
-    mix = mix_documents(docs).groupBy("doc_id", "text_key").agg(F.floor(F.avg("times")).cast("int").alias("times")).where("times > 0")
-    return as_rows(docs).join(mix, _same_document(mix)).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    document = lambda doc_id, text_key, source: F.struct(doc_id.alias("doc_id"), text_key.alias("text_key"), source.alias("source"))
+    # Equal rows are taken equally often, or the first few of them once more than the others.
+    mix = (mix_documents(docs).groupBy(document(*map(F.col, ("doc_id", "text_key", "source"))).alias("mixed_document"))
+           .agg(F.min("times").alias("least"), F.sum("times").alias("total"), F.count("*").alias("n_rows")).where("total > 0"))
+    rows = as_rows(docs).withColumn("document", document(F.col("row.doc_id"), F.xxhash64("row.text"), F.col("row.source")))
+    number = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    times = F.col("least") + (number <= F.col("total") - F.col("least") * F.col("n_rows")).cast("int")
+    return (rows.join(mix, F.col("document") == F.col("mixed_document")).withColumn("times", times.cast("int")).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

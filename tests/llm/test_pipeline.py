@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
 from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_near_copies, mix_sources, reject_poor_documents, run
+from detectframe.llm.mixing import mix_documents
 
 
 def test_stages_on_odd_rows(spark):
@@ -27,6 +29,24 @@ def test_stages_on_odd_rows(spark):
     assert mixed.columns == docs.columns and {r.text for r in mixed.collect()} <= set(texts.values())
 
 
+def test_documents_loaded_twice(spark):
+    """Made-up texts: of each document one row stays, also without an id, and always the same one."""
+    rows = [(i, " ".join(f"w{k}x{j}" for j in range(60)), source) for k, i in enumerate((1, 2, None)) for source in ("b", "a", "a")]
+    got = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), "").collect()
+    assert {(r.doc_id, r.text, r.source) for r in got} == {r for r in rows if r[2] == "a"} and len(got) == 3
+
+
+def test_mix_of_repeated_rows(spark):
+    """Made-up texts: a target that ends within many equal rows takes as many of them as fit."""
+    rows = [(1, "a b c d e f g h i j", "b")] * 180 + [(None, "k l m n o p q r s t", "b")] * 20 + [(i, "u v w x y z 1 2 3 4", "a") for i in range(5, 105)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = Counter()
+    for r in mix_documents(docs).collect():
+        wanted[r.doc_id, r.source] += r.times
+    got = Counter((r.doc_id, r.source) for r in mix_sources(spark, docs, "").collect())
+    assert got == +wanted and 180 < got[1, "b"] < 360
+
+
 def test_run(spark, sf0001):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
