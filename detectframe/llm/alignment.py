@@ -2,7 +2,7 @@
 
 Places where a token of A and a token of B end at the same byte cut the tokens into groups.  Most groups
 hold one token of each side, in long stretches where the two indices keep the same distance.  Such a
-stretch is skipped by comparing the end arrays at that distance, one token, then two, then four and so on;
+stretch is skipped by comparing the end arrays at that distance, in steps of doubling length;
 where they part, the group is settled token by token and the distance is set anew.
 
 Tokens of one group are linked.  How many documents hold a linked pair of ids is counted over the whole
@@ -33,6 +33,7 @@ from detectframe.llm.storage import saved
 
 # How byte-level vocabularies of this kind split a text into words before joining bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FIRST_STEP = 8
 BLOCK_LINKS = 1 << 19       # linked id pairs after which a block of documents is closed
 
 
@@ -67,20 +68,20 @@ class Groups:
 def group_starts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of each group's first token on either side; the last ends are equal."""
     begins_a, begins_b = np.ones(len(ends_a), bool), np.ones(len(ends_b), bool)
-    bytes_a, bytes_b = ends_a.astype("<i8").tobytes(), ends_b.astype("<i8").tobytes()
+    bytes_a, bytes_b = ends_a.astype("<u4").tobytes(), ends_b.astype("<u4").tobytes()
     list_a, list_b = ends_a.tolist(), ends_b.tolist()
     n, i, j = len(list_a), 0, 0
     inner_a: list[int] = []
     inner_b: list[int] = []
     while i < n:
-        step = 1                            # equal ends at this distance: longer and longer steps, then shorter ones
-        while i + step <= n and bytes_a[8 * i: 8 * (i + step)] == bytes_b[8 * j: 8 * (j + step)]:
+        step = FIRST_STEP                   # equal ends at this distance: longer and longer steps
+        while (a := bytes_a[4 * i: 4 * (i + step)]) == (b := bytes_b[4 * j: 4 * (j + step)]) and a:
             i, j, step = i + step, j + step, 2 * step
-        while step := step // 2:
-            if i + step <= n and bytes_a[8 * i: 8 * (i + step)] == bytes_b[8 * j: 8 * (j + step)]:
-                i, j = i + step, j + step
         if i >= n:
             break
+        apart = int.from_bytes(a, "little") ^ int.from_bytes(b, "little")
+        equal = ((apart & -apart).bit_length() - 1) // 32       # before the first ends that differ
+        i, j = i + equal, j + equal
         end_a, end_b = list_a[i], list_b[j]
         while end_a != end_b:               # an irregular group, up to the next common end
             if end_a < end_b:
@@ -105,20 +106,17 @@ class Aligner:
         self.a, self.b = BytePieces(byte_path), PieceVocabulary(piece_path)
         self.lengths_a, self.lengths_b = (np.array([*map(len, v.surface)]) for v in (self.a, self.b))
         # What a token adds to a written group: its id, and what follows inside or at the end of its side.
-        names = [[f"{i}{mark}" for i in range(len(v.surface)) for mark in marks] for v, marks in ((self.a, ",|"), (self.b, ",;"))]
-        self.names = [*names[0], *names[1]].__getitem__
+        self.names = np.array([f"{i}{mark}" for v, marks in ((self.a, ",|"), (self.b, ",;")) for i in range(len(v.surface)) for mark in marks], "S")
         self.pairs_from = len(self.b.surface)
 
     def align(self, text: str | None) -> Groups:
-        """Groups of a text with a space before it; none if it is null or empty, or if the tokens of a side spell another text."""
+        """Groups of a text with a space before it; none if it is null or empty, or if pieces spell another text."""
         if not text:
             return NO_TOKENS
-        spelled = f" {text}".encode()
-        a = self.a.encode(f" {text}")
         b = np.concatenate([*self.b.encode(text)]).astype(np.int64)
-        if b"".join(map(self.a.surface.__getitem__, a)) != spelled or b"".join(map(self.b.surface.__getitem__, b.tolist())) != spelled:
+        if b"".join(map(self.b.surface.__getitem__, b.tolist())) != f" {text}".encode():
             return NO_TOKENS
-        a = np.array(a, np.int64)
+        a = np.array(self.a.encode(f" {text}"), np.int64)       # bytes can spell every text
         return Groups(a, b, *group_starts(np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])))
 
     def links(self, groups: Groups) -> tuple[np.ndarray, np.ndarray]:
@@ -148,17 +146,17 @@ class Aligner:
         first = np.flatnonzero(np.diff(pairs, prepend=-1))
         return pairs[first], np.add.reduceat(times[order], first) if len(first) else times
 
-    def written(self, groups: Groups) -> str:
+    def written(self, groups: Groups) -> bytes:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group, side by side."""
         if not len(groups.a):
-            return ""
+            return b""
         out = np.empty(len(groups.a) + len(groups.b), np.int64)
         last_a, last_b = np.zeros(len(groups.a), np.int64), np.zeros(len(groups.b), np.int64)
         last_a[groups.first_a + groups.sizes_a - 1] = 1
         last_b[groups.first_b + groups.sizes_b - 1] = 1
         out[np.arange(len(groups.a)) + np.repeat(groups.first_b, groups.sizes_a)] = 2 * groups.a + last_a
         out[np.arange(len(groups.b)) + np.repeat(groups.first_a + groups.sizes_a, groups.sizes_b)] = 2 * (len(self.a.surface) + groups.b) + last_b
-        return "".join(map(self.names, out.tolist()))[:-1]
+        return self.names[out].tobytes().translate(None, b"\0")[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -187,8 +185,8 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
     """Tokens of every row's ``text`` by both vocabularies, and how many of each side make up each group.
 
     Returns ``row`` (a struct of the columns given, so that none can clash), ``a_ids``, ``b_ids``,
-    ``a_in_group`` and ``b_in_group``.  All four are empty for null and empty texts, and for texts that one
-    side can't spell (the sign that stands for a space in piece vocabularies).  Repeated rows are aligned
+    ``a_in_group`` and ``b_in_group``.  All four are empty for null and empty texts, and for texts that
+    pieces can't spell (the sign that stands for a space in piece vocabularies).  Repeated rows are aligned
     each by itself; an empty table gives no rows.  Both files must lie at the same path on every worker.
     """
     rows = as_rows(docs)
@@ -227,7 +225,7 @@ def _blocks(byte_path: str, piece_path: str):
                 linked, often = both.links(groups)
                 written = both.written(groups)
                 docs.append((len(groups.a), len(groups.b), len(groups.first_a), int((groups.sizes_a * groups.sizes_b).sum()),
-                             hashlib.sha256(written.encode()).hexdigest() if written else ""))
+                             hashlib.sha256(written).hexdigest() if written else ""))
                 ids.append(batch.column("doc_id").slice(i, 1))
                 pairs.append(linked)
                 times.append(often)
