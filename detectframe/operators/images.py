@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,6 +139,15 @@ def normalize_pixels(images: DataFrame, model_name: str) -> DataFrame:
     return three.mapInArrow(run, STATS_SCHEMA)
 
 
+def pixel_fault() -> Column:
+    """Why a row of decoded photos can't be squared: ``invalid`` (bytes and shape disagree, or neither 1 nor 3 channels),
+    ``no pixels``, or NULL if it can."""
+    size = F.col("height").cast("long") * F.col("width") * F.col("n_channels")
+    valid = F.col("n_channels").isin(1, 3) & (F.octet_length("data") == size)
+    return (F.when(~F.coalesce(valid, F.lit(False)), "invalid")
+            .when((F.col("height") <= 0) | (F.col("width") <= 0), "no pixels"))
+
+
 def photos_without_key(pixels: DataFrame) -> DataFrame:
     """Photos whose key a photo with a smaller raw path holds: ``image_path, image_name, kept_path``.
 

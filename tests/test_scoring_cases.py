@@ -23,7 +23,7 @@ def dirty_dir(tmp_path_factory):
     src = scale_dir("sf0.01")
     out = tmp_path_factory.mktemp("dirty")
     for t in TABLES:
-        shutil.copy(os.path.join(src, f"{t}.parquet"), out / f"{t}.parquet")
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), out / f"{t}.parquet")
     raw = pq.read_table(os.path.join(src, "raw_outputs.parquet"))
     rows = raw.to_pylist()
     base = rows[0]
