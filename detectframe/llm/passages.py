@@ -18,6 +18,7 @@ the id of the first copy.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -64,7 +65,8 @@ def occurrences(words: Words, phrases: np.ndarray, wanted: np.ndarray) -> np.nda
     """For each place of a phrase, whether one of the wanted phrases (by hash) occurs there."""
     found = np.zeros(len(phrases), bool)
     held, at = np.unique(phrases, return_index=True)
-    at = at[np.isin(held, wanted)]
+    confirmed = np.isin(held, wanted)
+    at = at[confirmed]
     if len(at):
         letters = letters_of(words.hashes)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -74,7 +76,8 @@ def occurrences(words: Words, phrases: np.ndarray, wanted: np.ndarray) -> np.nda
         hits = np.fromiter((x for hit in automaton.iter(letters) for x in hit), np.int64).reshape(-1, 2)
         hits = hits[hits[:, 0] % LETTERS == LETTERS - 1]        # those that start with a word
         places = hits[:, 0] // LETTERS - PHRASE + 1
-        found[places[phrases[places] == phrases[hits[:, 1]]]] = True
+        # Several wanted phrases can have the letters of a hit: any of them counts.
+        found[places[np.isin(phrases[places], held[confirmed])]] = True
     return found
 
 
@@ -98,7 +101,23 @@ def _windows_of(window: int):
     return run
 
 
-def _cut(window: int):
+SPACES = re.compile(rb"([\x20\x09-\x0D]+)")
+
+
+def without(text: bytes, gone: list[bool]) -> bytes:
+    """The text without some of its words and the space after each; all other space stays, and the text ends as it did."""
+    parts = SPACES.split(text)                  # words at even places, space between them
+    first = 0 if parts[0] else 2                # space at the start comes after an empty part
+    out = parts[:first]
+    for k, g in enumerate(gone):
+        if not g:
+            out += parts[first + 2 * k: first + 2 * k + 2]
+    if len(out) > first and gone[-1]:
+        out[-1] = b"".join(parts[first + 2 * len(gone) - 1:])
+    return b"".join(out)
+
+
+def _cut(window: int, keep_space: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("row").field("text")
@@ -115,6 +134,9 @@ def _cut(window: int):
                     cut = int(gone.sum())
                     total.append(len(words))
                     removed.append(cut)
+                    if keep_space:
+                        kept.append(without((text.as_py() or "").encode(), gone.tolist()) if cut else (text.as_py() or "").encode())
+                        continue
                     kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if cut else words))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
@@ -122,12 +144,12 @@ def _cut(window: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, keep_space: bool = False) -> DataFrame:
     """Cut words of passages that an earlier document holds; one row per row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through untouched.  Returns ``row`` (a
     struct of the columns given), ``n_words``, ``n_removed`` and ``kept_text`` (the kept words, joined
-    by one space).  A null text has no words.  Passages within one document don't count as repeats.
+    by one space, or with the space that followed each if ``keep_space``).  A null text has no words.  Passages within one document don't count as repeats.
     Rows that share a doc_id are judged each by its own text and never count as earlier than each
     other.  A row without doc_id keeps all its words, and no other row loses words to it.
     """
@@ -159,7 +181,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key"})
     out = rows.join(gone, (F.col("row.doc_id") == F.col("gone_id")) & (key == F.col("gone_key")), "left").select("row", "places", "copied")
     schema = out.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return out.mapInArrow(_cut(window), schema)
+    return out.mapInArrow(_cut(window, keep_space), schema)
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
-from detectframe.llm.passages import remove_repeated_passages, repeated_passages
+import pyarrow as pa
+
+from detectframe.llm.passages import letters_of, remove_repeated_passages, repeated_passages, without
+from detectframe.llm.rolling import Words
 
 
 def brute(rows, window):
@@ -58,6 +61,21 @@ def test_matches_brute_force(spark):
             assert r.row.phrase == 1 and r.row.places == "x"
 
 
+def test_phrases_with_equal_letters(spark):
+    """The two words look alike to an automaton, so their phrases do too."""
+    passage = [f"v{i}" for i in range(50)]
+    one, other = ([*passage[:25], x, *passage[26:]] for x in ("q529", "q682"))
+    assert letters_of(Words(pa.array(["q529"])).hashes) == letters_of(Words(pa.array(["q682"])).hashes)
+    rows = [(1, " ".join(one)), (2, " ".join(other)), (3, " ".join([*one, "between", *other]))]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.row.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 100}
+
+
+def test_space_stays_around_a_cut():
+    assert without(b" a  b\nc d\n\ne", [False, True, True, False, False]) == b" a  d\n\ne"
+    assert without(b"a b\n", [True, False]) == b"b\n" and without(b"a b", [False, True]) == b"a" and without(b"a", [True]) == b""
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(df).count() == 0

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_near_copies, mix_sources, reject_poor_documents, run
 from detectframe.llm.mixing import mix_documents
@@ -29,6 +30,19 @@ def test_stages_on_odd_rows(spark):
     assert mixed.columns == docs.columns and {r.text for r in mixed.collect()} <= set(texts.values())
 
 
+def test_cut_keeps_lines_and_drops_remains(spark):
+    """Made-up texts: the first passage recurs within lines of the second document, and is all but a few words of the third."""
+    words = lambda k, n: [f"w{k}x{i}" for i in range(n)]
+    shared, own = " ".join(words(1, 70)), "\n".join(words(2, 60))
+    rows = [(1, shared, 1), (2, f"{own}\n{shared}\nlast line\n", 1), (3, f"few words {shared}", 1), (4, shared, 1), (5, "short", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in cut_repeated_passages(spark, docs, "").collect()}
+    left = f"{own}\nlast line\n"
+    assert got == {i: (t, len(t)) for i, t in [(1, shared), (2, left), (5, "short")]}
+    for name, stage in STAGES[:4]:
+        assert stage(spark, docs.withColumn("source", F.lit("a")).limit(0), "").count() == 0, name
+
+
 def test_documents_loaded_twice(spark):
     """Made-up texts: of each document one row stays, also without an id, and always the same one."""
     rows = [(i, " ".join(f"w{k}x{j}" for j in range(60)), source) for k, i in enumerate((1, 2, None)) for source in ("b", "a", "a")]
