@@ -19,6 +19,8 @@ from detectframe.llm.passages import remove_repeated_passages
 from detectframe.llm.quality import judge_documents
 from detectframe.llm.storage import saved
 
+MIN_WORDS = 50      # of a document that lost a passage, as in the quality rules
+
 
 def _same_document(verdicts: DataFrame):
     """Condition that joins verdicts to the rows they were made for."""
@@ -43,8 +45,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 50 words and more that an earlier one holds; the others keep their text as it is."""
-    cut = remove_repeated_passages(docs)
+    """Documents without the passages of 50 words and more that an earlier one holds.
+
+    What stays keeps its lines.  A document goes if a cut leaves fewer words than the quality rules ask for.
+    """
+    cut = remove_repeated_passages(docs, keep_space=True).where((F.col("n_removed") == 0) | (F.col("n_words") - F.col("n_removed") >= MIN_WORDS))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
