@@ -3,24 +3,22 @@
 Points are box sizes ``(width_x, width_y)``.  Anchor sets are tiny (at most a
 few dozen sizes), so they travel inside the plan as literal arrays: assigning a
 point is a projection (``array_min`` over its distances to every anchor, ties to
-the lower index), and one k-means pass is one global aggregation of per-center
-sums.  Only the k centers of each pass come back to the driver.
+the lower index).  k-means itself is in ``clustering``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from detectframe.operators import clustering as C
+
 DEFAULT_SEED = 285
-MAX_LLOYD_PASSES = 1000
-SETTLED = 1e-12             # largest move of a center, as a fraction of the image, that counts as none
-PARTITION_POINTS = 200_000
 
 
 def _anchor_array(anchors: Sequence[tuple[float, float]]) -> Column:
@@ -78,121 +76,36 @@ def silhouette(points: DataFrame, anchors: Sequence[tuple[float, float]]) -> tup
     return n_clusters, float(score)
 
 
-def _order(centers: list[tuple[float, float, int]]) -> list[tuple[float, float, int]]:
-    """Centers numbered by area, then width."""
-    return sorted(centers, key=lambda c: (c[0] * c[1], c[0]))
+def _fits(sizes: DataFrame, ks: Sequence[int], seed: int) -> dict[int, tuple[np.ndarray, list[int], float]]:
+    """A settled fit for each k; with fewer distinct sizes than k, the last center is repeated without points."""
+    if sizes.isEmpty():
+        raise ValueError("no box sizes to fit")
+    fits = C.settle(sizes, {k: C.seeded_centers(sizes, k, seed) for k in ks})
+    return {k: (np.concatenate([c, np.repeat(c[-1:], k - len(c), axis=0)]), [*n, *[0] * (k - len(c))], squared) for k, (c, n, squared) in fits.items()}
 
 
-def _lloyd_pass(points: DataFrame, centers: list[tuple[float, float]]) -> list[tuple[int, float, float, int, float]]:
-    """One assignment + mean pass: ``(anchor_idx, mean_w, mean_h, n_points, sse)`` per non-empty center.
+def fit_anchors(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> list[tuple[float, float, int]]:
+    """Euclidean k-means on ``(width_x, width_y)`` from a seeded start, settled to a fixed point.
 
-    One global aggregation with a sum per center (k is small), so a pass is a
-    single stage of partial sums and a one-row merge, without a shuffle.
-    """
-    n = nearest_anchor(F.col("width_x"), F.col("width_y"), _anchor_array(centers))
-    x = points.select("width_x", "width_y", n["anchor_idx"].alias("_i"), n["squared_distance"].alias("_d"))
-    aggs = []
-    for i in range(len(centers)):
-        hit = F.col("_i") == i
-        aggs += [F.sum(F.when(hit, F.col("width_x"))).alias(f"w{i}"), F.sum(F.when(hit, F.col("width_y"))).alias(f"h{i}"),
-                 F.count(F.when(hit, 1)).alias(f"n{i}"), F.sum(F.when(hit, F.col("_d"))).alias(f"s{i}")]
-    r = x.agg(*aggs).first()
-    return [(i, r[f"w{i}"] / r[f"n{i}"], r[f"h{i}"] / r[f"n{i}"], r[f"n{i}"], r[f"s{i}"])
-            for i in range(len(centers)) if r[f"n{i}"]]
-
-
-def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float] | None:
-    n = nearest_anchor(F.col("width_x"), F.col("width_y"), _anchor_array(centers))
-    top = (points.select("width_x", "width_y", n["squared_distance"].alias("d2"))
-           .where(F.col("d2") > 0).orderBy(F.desc("d2"), "width_x", "width_y").limit(1).collect())
-    return (top[0].width_x, top[0].width_y) if top else None
-
-
-def lloyd(points: DataFrame, centers: list[tuple[float, float]],
-          max_passes: int = MAX_LLOYD_PASSES) -> list[tuple[float, float, int]]:
-    """Lloyd passes until the centers are a fixed point of assignment + mean.
-
-    Centers are kept in area order, so ties between equally near centers go to
-    the lower anchor index as in ``nearest_anchor``.  A center that loses all
-    its points is moved to the point farthest from its nearest center.
-    Returns ``(w, h, n_points)`` per center.
-    """
-    centers = [(w, h) for w, h, _ in _order([(w, h, 0) for w, h in centers])]
-    result: list[tuple[float, float, int]] = []
-    for _ in range(max_passes):
-        stats = _lloyd_pass(points, centers)
-        by_idx = {i: (w, h, n) for i, w, h, n, _ in stats}
-        new = []
-        for i, c in enumerate(centers):
-            if i in by_idx:
-                new.append(by_idx[i])
-            else:
-                far = _farthest_point(points, centers)
-                new.append((far[0], far[1], 0) if far else (c[0], c[1], 0))
-        new = _order(new)
-        result = new
-        new_centers = [(w, h) for w, h, _ in new]
-        if all(abs(a - b) <= SETTLED for old, now in zip(centers, new_centers) for a, b in zip(old, now)):
-            return result
-        centers = new_centers
-    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
-
-
-def canonical_layout(points: DataFrame, n_partitions: int | None = None) -> DataFrame:
-    """The points hash-partitioned on their values and sorted within partitions.
-
-    The layout is a function of the data alone, whatever the session's settings, so seeded fitting over it gives
-    the same result however the input was partitioned or ordered.
+    Returns ``(anchor_w, anchor_h, n_points)`` ordered by area, then width.  Seed and points alone decide
+    the result, however the points are partitioned.
     """
-    n = n_partitions or points.count() // PARTITION_POINTS + 1
-    return points.repartition(n, "width_x", "width_y").sortWithinPartitions("width_x", "width_y")
-
-
-def fit_anchors(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iter: int = 100) -> list[tuple[float, float, int]]:
-    """Euclidean k-means on ``(width_x, width_y)``: seeded MLlib k-means|| and fit, then Lloyd passes to a fixed point.
-
-    The points are laid out canonically first, so the same seed and points give
-    the same centers.  For ``k = 1`` (which MLlib does not accept) the single
-    center is the mean.  Returns ``(anchor_w, anchor_h, n_points)`` ordered by
-    area, then width.
-    """
-    if k == 1:
-        r = points.agg(F.avg("width_x").alias("w"), F.avg("width_y").alias("h"), F.count(F.lit(1)).alias("n")).first()
-        return [(r.w, r.h, r.n)]
-    vec = VectorAssembler(inputCols=["width_x", "width_y"], outputCol="features").transform(canonical_layout(points))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features").fit(vec)
-    return lloyd(points, [(float(c[0]), float(c[1])) for c in model.clusterCenters()])
-
-
-def sse_of(points: DataFrame, centers: list[tuple[float, float]]) -> float:
-    n = nearest_anchor(F.col("width_x"), F.col("width_y"), _anchor_array(centers))
-    r = points.select(n["squared_distance"].alias("d2")).agg(F.sum("d2").alias("s")).first()
-    return float(r.s or 0.0)
+    centers, counts, _ = _fits(C.counted_sizes(points), [k], seed)[k]
+    return [(w, h, n) for (w, h), n in zip(centers.tolist(), counts)]
 
 
 def sweep_anchors(points: DataFrame, ks: Sequence[int] = range(1, 11), seed: int = DEFAULT_SEED) -> list[dict]:
     """k-means for every k; the error curve never rises by more than 1%.
 
-    Each k gets a seeded fit.  When that fit's error is more than 1% above the
-    previous k's, the previous centers plus the point farthest from them are
-    refined instead (growing from the previous solution never raises the
-    error), and the better of the two is kept.  Returns one dict per k with
-    ``centers`` and ``mse``.
+    Where a fit's error is more than 1% above the previous k's, the previous centers and the point farthest
+    from them are settled instead, which never raises the error.  Returns one dict per k with ``centers`` and ``mse``.
     """
-    n = points.count()
-    out = []
-    prev: list[tuple[float, float]] | None = None
-    prev_sse = None
-    for k in ks:
-        best = fit_anchors(points, k, seed)
-        sse = sse_of(points, [(w, h) for w, h, _ in best])
-        if prev is not None and prev_sse is not None and len(prev) == k - 1 and sse > prev_sse * 1.01:
-            far = _farthest_point(points, prev)
-            if far is not None:
-                grown = lloyd(points, prev + [far])
-                grown_sse = sse_of(points, [(w, h) for w, h, _ in grown])
-                if grown_sse < sse:
-                    best, sse = grown, grown_sse
-        prev, prev_sse = [(w, h) for w, h, _ in best], sse
-        out.append({"k": k, "centers": best, "mse": sse / (2.0 * n) if n else None})
-    return out
+    sizes = C.counted_sizes(points)
+    fits = _fits(sizes, ks, seed)
+    n = sum(fits[ks[0]][1])
+    for before, k in zip(ks, ks[1:]):
+        if fits[k][2] > 1.01 * fits[before][2] and k == before + 1:
+            centers = fits[before][0]
+            _, w, h = max(x[4] for x in C.center_sums(sizes, {k: centers})[k].values())
+            fits[k] = C.settle(sizes, {k: np.concatenate([centers, [[w, h]]])})[k]
+    return [{"k": k, "centers": [(w, h, m) for (w, h), m in zip(fits[k][0].tolist(), fits[k][1])], "mse": fits[k][2] / (2.0 * n)} for k in ks]

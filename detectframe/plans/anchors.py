@@ -1,7 +1,7 @@
 """Anchor jobs: read and normalize anchor files, assign and score boxes, fit and sweep k-means.
 
 Points are the sizes ``(width_x, width_y)`` of the prepared boxes.  The fitting
-jobs iterate over the same points, so they are written once to the work
+jobs iterate over the same points, so the distinct sizes and their counts are kept once in the work
 folder (a reliable checkpoint) and every pass reads that copy.
 """
 
@@ -15,7 +15,7 @@ from detectframe.operators import anchors as AO
 from detectframe.plans.preparation import prepared_boxes, unnumbered_boxes
 from detectframe.plans.scoring import ANCHORS_CTE
 from detectframe.plans.sql import PREPARED_CTE
-from detectframe.session import finish_run, output_path, work_dir
+from detectframe.session import finish_run, output_path
 from detectframe.sources import anchors as AN
 from detectframe.sources.tables import Tables
 
@@ -67,18 +67,13 @@ def squared_silhouette(spark: SparkSession, data_dir: str, file_name: str = DEFA
     return spark.createDataFrame([(file_name, int(n), score)], schema)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    work_dir(spark)
-    return unnumbered_boxes(spark, data_dir).select("width_x", "width_y").checkpoint()
-
-
 FIT_SCHEMA = T.StructType([T.StructField("anchor_idx", T.IntegerType()), T.StructField("anchor_w", T.DoubleType()),
                            T.StructField("anchor_h", T.DoubleType()), T.StructField("n_points", T.LongType())])
 
 
 def fit_anchors(spark: SparkSession, data_dir: str, k: int = 5, seed: int = AO.DEFAULT_SEED) -> DataFrame:
     """k anchor sizes by seeded Euclidean k-means, numbered by area then width."""
-    centers = AO.fit_anchors(_points(spark, data_dir), k, seed)
+    centers = AO.fit_anchors(unnumbered_boxes(spark, data_dir), k, seed)
     return spark.createDataFrame([(i, w, h, int(n)) for i, (w, h, n) in enumerate(centers)], FIT_SCHEMA)
 
 
@@ -88,7 +83,7 @@ SWEEP_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField(
 
 
 def sweep_frame(spark: SparkSession, data_dir: str, seed: int = AO.DEFAULT_SEED) -> DataFrame:
-    curve = AO.sweep_anchors(_points(spark, data_dir), range(1, 11), seed)
+    curve = AO.sweep_anchors(unnumbered_boxes(spark, data_dir), range(1, 11), seed)
     rows = [(c["k"], i, w, h, c["mse"]) for c in curve for i, (w, h, _) in enumerate(c["centers"])]
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same
 from detectframe.operators import anchors as AO
+from detectframe.operators import clustering as C
 from detectframe.plans import anchors as P
 
 CASES = [
@@ -63,6 +64,19 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert one[0][0] == pytest.approx(sum(p[0] for p in pts) / len(pts))
 
 
+def test_counted_sizes_weigh_as_their_rows(spark):
+    """A size that most boxes have is one row of a pass and still draws its center to itself."""
+    pts = [(.5, .5)] * 900 + [(.1 + i / 1000, .2) for i in range(50)] + [(.52, .5)] * 30
+    sizes = C.counted_sizes(_points(spark, pts))
+    assert sizes.count() == 52 and sizes.where("n = 900").count() == 1
+    for k in (2, 3, 7):
+        _check_fixed_point(_points(spark, pts), AO.fit_anchors(_points(spark, pts), k))
+    few = AO.fit_anchors(_points(spark, [(.1, .2)] * 5 + [(.3, .4)]), 4)
+    assert [n for _, _, n in few] == [5, 1, 0, 0] and few[2][:2] == few[1][:2]
+    with pytest.raises(ValueError):
+        AO.fit_anchors(_points(spark, [(.1, .2)]).limit(0), 2)
+
+
 def test_fit_anchors_job_is_fixed_point(spark, sf001):
     df = P.fit_anchors(spark, sf001)
     centers = [(r.anchor_w, r.anchor_h, r.n_points) for r in df.orderBy("anchor_idx").collect()]
