@@ -50,7 +50,7 @@ def training_examples(targets: DataFrame, batch_size: int, epochs: int = 2,
 def rescale_images(images: DataFrame, size: int) -> DataFrame:
     """Square images rescaled to ``size x size`` (bilinear), for a run's input size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in I.pieces(batches):
             cols = b.to_pydict()
             data = []
             for h, w, c, d in zip(cols["height"], cols["width"], cols["n_channels"], cols["data"]):

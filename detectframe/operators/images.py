@@ -168,6 +168,17 @@ def one_photo_per_key(pixels: DataFrame) -> DataFrame:
     return pixels.join(broadcast_if_small(losers, MAX_BROADCAST_IMAGE_ROWS), "image_path", "left_anti")
 
 
+def photos_of_keys(pixels: DataFrame, names: DataFrame) -> DataFrame:
+    """Decoded photos of the given ``image_name`` s, one photo per key: the smallest raw path.
+
+    The choice is made on the path column; the pixels then take part in a single join, without
+    a shuffle while the chosen paths are few enough to broadcast.
+    """
+    paths = pixels.select("image_path", normalize_key("image_path").alias("image_name")).join(names, "image_name", "left_semi")
+    chosen = paths.groupBy("image_name").agg(F.min("image_path").alias("image_path")).select("image_path")
+    return pixels.join(broadcast_if_small(chosen, MAX_BROADCAST_IMAGE_ROWS), "image_path", "left_semi")
+
+
 def write_image_table(images: DataFrame, path: str) -> None:
     """Store images (one per key) in Parquet in a new folder."""
     images.write.mode("errorifexists").parquet(path)

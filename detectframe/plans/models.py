@@ -17,7 +17,7 @@ from detectframe.operators import models as M
 from detectframe.plans.anchors import anchor_set
 from detectframe.plans.assets import LATEST_CTE
 from detectframe.plans.targets import run_row, training_targets_frame
-from detectframe.session import finish_run, output_path
+from detectframe.session import finish_run, finish_stage, output_path
 from detectframe.sources.tables import Tables
 
 DEFAULT_MODEL = "resnet"
@@ -59,7 +59,7 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 
     The training and validation examples are written once into a new run folder under ``out_dir``
     (default ``<work dir>/fit_head``) so every iteration reads a fixed copy;
-    ``report`` there holds the training and validation loss per iteration.
+    ``report`` there holds the training and validation loss per iteration, ``weights`` the result.
     Rows: ``row_idx`` 0..channels-1 for W, -1 for the bias; ``col_idx`` the output.
     """
     run = run_row(spark, data_dir, run_id)
@@ -73,7 +73,8 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
                           REPORT_SCHEMA).write.mode("errorifexists").parquet(f"{root}/report")
     rows = [(int(i), int(j), float(W[i, j])) for i in range(W.shape[0]) for j in range(W.shape[1])]
     rows += [(-1, int(j), float(b[j])) for j in range(b.size)]
-    return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
+    spark.createDataFrame(rows, WEIGHTS_SCHEMA).write.mode("errorifexists").parquet(f"{root}/weights")
+    return finish_stage(spark, "fit_head", root, "weights")
 
 
 def extract_features(spark: SparkSession, data_dir: str, model_name: str = "pooled",

@@ -27,7 +27,7 @@ from detectframe.operators import annotations as A
 from detectframe.operators import loss as L
 from detectframe.operators import predictions as PR
 from detectframe.plans.sql import PREPARED_CTE, key_sql
-from detectframe.session import output_path
+from detectframe.session import finish_stage, output_path
 from detectframe.sources import anchors as AN
 from detectframe.sources.tables import Tables
 
@@ -93,15 +93,16 @@ def grid_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each output of the right length as one row per slot with raw box, confidence and class logits.
 
-    Outputs left out for a wrong length are reported: written with both lengths
-    as ``rejected`` into a new run folder under ``out_dir`` (default
+    Written as ``slots``, beside the outputs left out for a wrong length with both
+    lengths as ``rejected``, into a new run folder under ``out_dir`` (default
     ``<work dir>/unpack_predictions``).
     """
     root = output_path(spark, "unpack_predictions", out_dir)
     unpack_rejections(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/rejected")
     slots = PR.unpack_predictions(layout_outputs(spark, data_dir, with_anchors=False))
-    return slots.select("output_id", "cell_y", "cell_x", "anchor_idx", "t_x", "t_y", "t_w", "t_h",
-                        "t_conf", "class_logits")
+    (slots.select("output_id", "cell_y", "cell_x", "anchor_idx", "t_x", "t_y", "t_w", "t_h", "t_conf", "class_logits")
+     .write.mode("errorifexists").parquet(f"{root}/slots"))
+    return finish_stage(spark, "unpack_predictions", root, "slots")
 
 
 def unpack_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +219,7 @@ def score_detections(spark: SparkSession, data_dir: str, out_dir: str | None = N
     evaluated = L.evaluate_outputs(L.attach_truth(scoped, truth), keep=KEEP)
     losses = L.output_losses(evaluated, keep=KEEP)
     losses.write.mode("errorifexists").parquet(f"{root}/losses")
-    return spark.read.parquet(f"{root}/losses").select(
+    return finish_stage(spark, "score_detections", root, "losses").select(
         "output_id", "run_id", "image_name", "epoch", "n_responsible", "loc_loss", "conf_loss",
         "cat_loss", "total_loss")
 

@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,6 +33,7 @@ RECOMMENDED_CONF = {
 
 
 FINISHED_RUNS = "finished_at long, run string"
+FINISHED_OUTPUTS = "finished_at long, path string"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -113,6 +114,26 @@ def newest_run(spark: SparkSession, base: str) -> str | None:
     return f"{base}/{newest.run}" if newest else None
 
 
+def finish_stage(spark: SparkSession, stage: str, root: str, table: str) -> DataFrame:
+    """Record a run folder as complete and its ``table`` as the newest output of a stage, and read that table.
+
+    ``newest_output`` finds it by the stage's name alone, wherever the run folder lies.
+    """
+    finish_run(spark, root)
+    (spark.createDataFrame([(time.time_ns(), f"{root}/{table}")], FINISHED_OUTPUTS).coalesce(1)
+     .write.mode("append").parquet(f"{work_dir(spark)}/stages/{stage}"))
+    return spark.read.parquet(f"{root}/{table}")
+
+
+def newest_output(spark: SparkSession, stage: str) -> DataFrame | None:
+    """The newest complete output of a stage, also from another session with the same work folder; None if there is none."""
+    try:
+        finished = spark.read.schema(FINISHED_OUTPUTS).parquet(f"{work_dir(spark)}/stages/{stage}")
+    except AnalysisException:
+        return None
+    return spark.read.parquet(finished.agg(F.max(F.struct("finished_at", "path")).alias("newest")).first().newest.path)
+
+
 def state_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """The lasting folder of a stream (checkpoint and versioned outputs), reused on restart."""
     return out_dir.rstrip("/") if out_dir else f"{work_dir(spark)}/{name}"
