@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectframe.operators import catalog as C
+from detectframe.operators import copies
 from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.plans.sql import PREPARED_CTE
 from detectframe.sources.lists import parse_lines, split_lines
@@ -115,6 +116,11 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_S
     return C.stratified_split(units, seed)
 
 
+def copy_safe_split(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_SEED) -> DataFrame:
+    """The stratified split for decoded photos, with resized, brighter or newly saved copies of a photo all in one split."""
+    return copies.copy_safe_split(Tables(spark, data_dir).photo_pixels, stratified_split(spark, data_dir, seed))
+
+
 STRATIFIED_SPLIT_CTE = PREPARED_CTE + """,
 split_units AS (SELECT image_name, category_label FROM prepared WHERE object_idx = 0),
 split_ranked AS (
