@@ -1,23 +1,25 @@
 """Toxicity scores from character n-grams, learned from labelled documents.
 
-Texts are sets of n-grams of UTF-8 bytes (A-Z in lower case), hashed.  From labelled documents, each
+Texts are sets of n-grams of characters (A-Z in lower case), hashed.  From labelled documents, each
 n-gram gets the log ratio of its share among toxic documents to that among others (naive Bayes); the
 ratios scale the features of a logistic regression.  Scoring is one pass over the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from detectframe.llm.rolling import BYTE_VALUES, LOWER, slices, text_bytes, windows_hash
+from detectframe.llm.rolling import BYTE_VALUES, LOWER, slices, spans_hash, text_bytes
 from detectframe.llm.storage import saved
 
 LENGTHS = (4, 6)
@@ -28,9 +30,10 @@ def ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, the number of the text and the hashed n-gram at each place."""
     data, offsets = text_bytes(column)
     values = BYTE_VALUES[LOWER[data]]
-    text = np.repeat(np.arange(len(column)), np.diff(offsets))
+    starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))      # the first byte of each character, and the end
+    text = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(starts, offsets)))
     for n in LENGTHS:
-        grams = (windows_hash(values, n) >> np.uint64(64 - BITS)).astype(np.int64)
+        grams = (spans_hash(values, starts[:-n], starts[n:]) >> np.uint64(64 - BITS)).astype(np.int64)
         inside = text[: len(grams)] == text[n - 1: n - 1 + len(grams)]
         yield text[: len(grams)][inside], grams[inside]
 
@@ -65,11 +68,12 @@ class Model:
 
 
 def train(examples: DataFrame, max_features: int = 2_048, smoothing: float = 1.0,
-          regularization: float = 0.01, toxic_weight: float = 5.0) -> Model:
+          regularization: float = 0.001, toxic_weight: float = 5.0) -> Model:
     """Fit a model on (doc_id, text, toxic) rows.
 
     Uses the ``max_features`` n-grams that tell the classes apart best.  A toxic example counts as
-    ``toxic_weight`` others, as missing one costs more than a false alarm.  With one class only, every text
+    ``toxic_weight`` others, as missing one costs more than a false alarm.  ``cross_validated`` compares settings;
+    a higher weight catches more, but blames texts without any known n-gram where many examples are toxic.  With one class only, every text
     gets that class's share (nearly 0 or 1); without examples, nearly 0.
     """
     sampled = saved(examples.mapInArrow(_features, "toxic int, grams array<int>"), "toxicity-features")
@@ -107,10 +111,32 @@ def _scored(model: Model):
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) for every row of ``docs``: 0 to 1, higher where toxic is likelier.  A null text is empty."""
+    """(doc_id, score) for every row of ``docs``: 0 to 1, higher where toxic is likelier.
+
+    A null text is empty, a null doc_id is passed on, and repeated rows are scored each by itself.  No rows give no rows.
+    """
     return docs.select("doc_id", "text").mapInArrow(_scored(model), "doc_id long, score double")
 
 
+def cross_validated(examples: DataFrame, settings: Sequence[dict], folds: int = 3) -> list[dict]:
+    """How well models with each of the ``settings`` of ``train`` judge labelled documents that they didn't learn from.
+
+    Every (doc_id, text, toxic) row is scored once for each setting, by a model of the other folds.  ``caught`` and ``blamed``
+    are the shares of toxic and of other documents with a score of 0.5 or more; ``area`` is that under the ROC curve.
+    """
+    dealt = saved(examples.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(folds))), "toxicity-folds")
+    known = dealt.select("doc_id", F.col("toxic").cast("double").alias("label")).distinct()
+    out = []
+    for chosen in settings:
+        parts = [score_toxicity(dealt.where(F.col("fold") == f), train(dealt.where(F.col("fold") != f), **chosen)) for f in range(folds)]
+        scored = saved(reduce(DataFrame.unionByName, parts).join(known, "doc_id"), "toxicity-scores")
+        shares = scored.groupBy("label").agg(F.avg((F.col("score") >= 0.5).cast("double")).alias("share"))
+        found = {r.label: r.share for r in shares.collect()}
+        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
+        out.append({**chosen, "caught": found.get(1.0), "blamed": found.get(0.0), "area": area})
+    return out
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_documents: int = 16_000) -> DataFrame:
     """(doc_id, text, toxic) of labelled documents outside the held-out fifth, about ``max_documents`` at most."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out("doc_id")).select("doc_id", F.col("toxic").cast("int").alias("toxic"))

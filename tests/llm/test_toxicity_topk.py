@@ -6,7 +6,10 @@ import math
 import random
 import zlib
 
-from detectframe.llm.toxicity import document_toxicity, labelled_examples, score_toxicity, train
+import numpy as np
+import pyarrow as pa
+
+from detectframe.llm.toxicity import LENGTHS, Model, cross_validated, document_toxicity, labelled_examples, ngrams, score_toxicity, train
 from detectframe.llm import topk
 from detectframe.llm.topk import nearest_embeddings, scaled_integers, top_k
 
@@ -33,10 +36,32 @@ def test_odd_texts_and_labels(spark):
     assert len(got) == len(docs)
     assert all((r.score > 0.5) == (r.doc_id % 3 == 0) for r in got if r.doc_id is not None and 0 < r.doc_id < 300)
     assert all(0 <= r.score < 0.5 for r in got if r.doc_id in (1000, 1001))
+    assert score_toxicity(df.limit(0), train(labelled_examples(df.limit(0), labels))).count() == 0
     for some in (labels.limit(0), labels.where("toxic = 0")):
         assert all(r.score < 0.5 for r in score_toxicity(df, train(labelled_examples(df, some))).collect())
 
 
+def test_scores_match_plain_ngrams():
+    """Scores equal a sum over the distinct character n-grams of each text, also where characters take several bytes."""
+    texts = ["Äpfel und Öl", "", None, "ab", "äöüß", "naïve 日本語テスト naïve", "x" * 50, "😀😀😀😀 grin", "NAÏVE Text", "long text é " * 120_000]
+    hashed = lambda gram: next(int(g[0]) for n, (_, g) in zip(LENGTHS, ngrams(pa.array([gram]))) if n == len(gram))
+    lower = lambda t: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "")
+    held = [{hashed(g) for g in {t[i: i + n] for n in LENGTHS for i in range(len(t) - n + 1)}} for t in map(lower, texts)]
+    grams = np.array(sorted(set().union(*held))[::2], np.int64)
+    weights = np.random.default_rng(2).normal(0, .3, len(grams)).astype(np.float32)
+    known = dict(zip(grams.tolist(), weights.astype(float)))
+    wanted = [1 / (1 + math.exp(.5 - sum(known.get(g, 0) for g in h))) for h in held]
+    np.testing.assert_allclose(Model(grams, weights, -.5).scores(pa.array(texts)), wanted, rtol=1e-5)
+
+
+def test_cross_validation(spark):
+    """Made-up texts: 'zorgblat' stands for an insult."""
+    docs = [(i, f"some plain words {i * i} " + "zorgblat" * (i % 3 == 0), int(i % 3 == 0)) for i in range(90)]
+    good, blind = cross_validated(spark.createDataFrame(docs, "doc_id long, text string, toxic int"), [{}, {"regularization": 1e6}], folds=2)
+    assert good["caught"] == 1 and good["blamed"] == 0 and good["area"] == 1
+    assert blind["regularization"] == 1e6 and blind["caught"] - blind["blamed"] < 1
+
+
 def brute(rows, wanted, k):
     ints = {}
     usable = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
