@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detectframe.operators import anchors as AO
+from detectframe.operators.mixture import fit_mixture
 from detectframe.plans.preparation import prepared_boxes, unnumbered_boxes
 from detectframe.plans.scoring import ANCHORS_CTE
 from detectframe.plans.sql import PREPARED_CTE
@@ -106,6 +107,21 @@ def write_anchors(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return AN.read_anchor_sets(spark, folder)
 
 
+MIXTURE_SCHEMA = ("anchor_idx int, anchor_w double, anchor_h double, weight double, var_w double, var_h double, cov_wh double, "
+                  "mean_log_likelihood double")
+
+
+def mixture_anchors(spark: SparkSession, data_dir: str, k: int = 5, seed: int = AO.DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """k anchors as the means of a normal mixture over the box sizes, also written as an anchor file."""
+    mixture, log_likelihood = fit_mixture(unnumbered_boxes(spark, data_dir), k, seed)
+    columns = (mixture.w, mixture.h, mixture.weight, mixture.var_w, mixture.var_h, mixture.cov)
+    found = spark.createDataFrame([(i, *map(float, row), log_likelihood) for i, row in enumerate(zip(*columns))], MIXTURE_SCHEMA)
+    folder = output_path(spark, "mixture_anchors", out_dir)
+    AN.write_anchor_sets(found.withColumn("k", F.lit(k)), folder)
+    finish_run(spark, folder)
+    return found
+
+
 READ_ANCHORS_SQL = f"WITH {ANCHORS_CTE} SELECT file_name, anchor_idx, anchor_w, anchor_h, grid_units, valid FROM anchors_read"
 
 NORMALIZE_ANCHORS_SQL = f"WITH {ANCHORS_CTE} SELECT file_name, anchor_idx, anchor_w, anchor_h FROM anchors"
