@@ -35,6 +35,7 @@ from detectframe.llm.storage import saved
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_STEP = 8
 BLOCK_LINKS = 1 << 19       # linked id pairs after which a block of documents is closed
+FILE_BLOCKS = 8             # blocks in a stored file; each holds several MB
 
 
 class BytePieces:
@@ -238,18 +239,18 @@ def _blocks(byte_path: str, piece_path: str):
     return run
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            docs, n_pairs, place, times, counts = (batch.column(k).slice(i, 1).flatten() for k in range(5))
-            place, times = place.to_numpy(), times.to_numpy()
-            ends = np.cumsum(n_pairs.to_numpy())
-            out = []
-            for name in ("best", "n"):
-                of_pair = counts.field(name).to_numpy(zero_copy_only=False).astype(np.int64) if len(counts) else np.zeros(0, np.int64)
-                total = np.concatenate([[0], np.cumsum(of_pair[place] * times)])
-                out.append(pa.array(np.diff(total[ends], prepend=0)))
-            yield pa.RecordBatch.from_arrays([*docs.flatten(), *out], names=[*(f.name for f in docs.type), "n_best", "count_sum"])
+def _counted(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents of one block with the counts of their links, looked up among the answers for the block's pairs."""
+    docs, n_pairs, place, times = (blocks.column(c).combine_chunks().flatten() for c in ("docs", "n_pairs", "place", "times"))
+    place, times = place.to_numpy(), times.to_numpy()
+    ends = np.cumsum(n_pairs.to_numpy())
+    order = np.argsort(answers.column("pairs").to_numpy())      # places count the block's pairs in order
+    out = []
+    for name in ("best", "n"):
+        of_pair = answers.column(name).to_numpy().astype(np.int64)[order]
+        total = np.concatenate([[0], np.cumsum(of_pair[place] * times)])
+        out.append(pa.array(np.diff(total[ends], prepend=0)))
+    return pa.Table.from_arrays([*docs.flatten(), *out], names=[*(f.name for f in docs.type), "n_best", "count_sum"])
 
 
 def alignment_digests(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
@@ -261,17 +262,17 @@ def alignment_digests(docs: DataFrame, byte_path: str, piece_path: str) -> DataF
     """
     texts = docs.select("doc_id", "text")
     schema = BLOCK.format(texts.schema["doc_id"].dataType.simpleString())
-    blocks = saved(texts.mapInArrow(_blocks(byte_path, piece_path), schema).withColumn("block", F.monotonically_increasing_id()), "linked_ids")
+    blocks = saved(texts.mapInArrow(_blocks(byte_path, piece_path), schema).withColumn("block", F.monotonically_increasing_id()), "linked_ids", FILE_BLOCKS)
     linked = blocks.select("block", F.explode(F.arrays_zip("pairs", "held")).alias("x")).select("block", "x.pairs", "x.held")
     counts = saved(linked.groupBy("pairs").agg(F.sum("held").alias("n")), "link_counts")
     # One row for each id of the vocabulary at most.
     a_id = F.floor(F.col("pairs") / F.lit(aligner(byte_path, piece_path).pairs_from)).alias("a_id")
     highest = counts.groupBy(a_id).agg(F.max("n").alias("highest"))
     judged = counts.join(F.broadcast(highest), a_id == F.col("a_id")).select("pairs", "n", (F.col("n") == F.col("highest")).alias("best"))
-    answers = (linked.select("block", "pairs").join(judged, "pairs")
-               .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("pairs", "n", "best"))).alias("counts")))
-    rows = blocks.join(answers, "block", "left").select("docs", "n_pairs", "place", "times", F.coalesce("counts", F.array().cast(answers.schema["counts"].dataType)))
-    return rows.mapInArrow(_counted, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {DOCUMENT}, n_best long, count_sum long").select(
+    answers = linked.select("block", "pairs").join(judged, "pairs").select(F.col("block").alias("of_block"), "pairs", "n", "best")
+    # One block and its answers at a time meet in a task, however many blocks it gets.
+    rows = blocks.select("block", "docs", "n_pairs", "place", "times").groupBy("block").cogroup(answers.groupBy("of_block"))
+    return rows.applyInArrow(_counted, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {DOCUMENT}, n_best long, count_sum long").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from detectframe.llm.alignment import align_documents, alignment_digests, document_alignment, group_starts
 from detectframe.llm.bpe import letter_names
+from detectframe.llm.storage import saved
 
 tokenizers = pytest.importorskip("tokenizers")
 sentencepiece = pytest.importorskip("sentencepiece")
@@ -95,3 +97,9 @@ def test_rows(spark, paths, plain):
 def test_documents(spark, sf0001, plain):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     assert Counter(map(tuple, document_alignment(spark, sf0001).collect())) == expected(docs, plain)
+
+
+def test_tables_of_wide_rows_are_read_in_small_parts(spark):
+    stored = saved(spark.range(50).coalesce(1), "wide_rows", 8)
+    per_file = stored.groupBy(F.input_file_name()).count()
+    assert stored.count() == 50 and per_file.agg(F.max("count")).first()[0] == 8
