@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, scale_dir
+from detectframe.operators import catalog as C
 from detectframe.operators import detections as D
 from detectframe.operators import predictions as PR
+from detectframe.operators import targets as TG
 from detectframe.plans import refresh, rounds
+from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.sources.tables import Tables
 
 
@@ -95,3 +100,16 @@ def test_readers_keep_the_last_complete_version(spark, tmp_path):
     assert refresh.read_published(spark, folder).count() == 3
     refresh.publish(spark, folder, spark.range(5))
     assert refresh.read_published(spark, folder).count() == 5
+
+
+def test_rounds_of_one_grid_share_their_stored_targets(spark, sf0001, tmp_path):
+    got = rounds.multiscale_targets(spark, sf0001, out_dir=str(tmp_path)).withColumn("grid", TG.grid_of(F.col("input_size"))).cache()
+    root = f"{tmp_path}/{next(x for x in os.listdir(tmp_path) if x.startswith('run-'))}"
+    stored = spark.read.parquet(f"{root}/targets")
+    assert stored.count() == got.select("grid", "image_name", "cell_y", "cell_x").distinct().count() < got.count()
+    # What became no target is reported for each round: all objects are either targets or lost.
+    prepared = prepared_checkpoint(spark, sf0001)
+    objects = prepared.join(C.stratified_split(C.split_units(prepared)).select("image_name", "split"), "image_name").groupBy("split").count()
+    kept = got.groupBy("run_id", "split").agg(F.count("*").alias("kept"))
+    judged = spark.read.parquet(f"{root}/lost").join(kept, ["run_id", "split"]).join(objects, "split")
+    assert judged.count() == kept.count() == judged.where("dropped_negative + lost_to_collision + kept = count").count()
