@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from detectframe.functions import pixels as PX
 from detectframe.operators import images as I
@@ -132,3 +133,11 @@ def test_photos_with_a_taken_key_are_reported(spark, tmp_path):
     assert sorted(r.image_name for r in kept.collect()) == ["/a/x", "/a/y"]
     report = spark.read.parquet(newest_run(spark, str(tmp_path / "out")) + "/left_out").collect()
     assert [tuple(r) for r in report] == [("img/a/x.png", "/a/x", "img/a/x.jpg")]
+
+
+def test_image_tables_are_stored_in_files_of_few_images(spark, tmp_path):
+    images = spark.range(100).coalesce(1).selectExpr("string(id) AS image_name", "1 AS height", "1 AS width", "1 AS n_channels", "X'07' AS data")
+    I.write_image_table(images, str(tmp_path / "images"))
+    stored = I.read_image_table(spark, str(tmp_path / "images"))
+    assert stored.count() == 100
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) <= I.FILE_IMAGES
