@@ -29,6 +29,7 @@ from detectframe.operators.images import pieces
 
 FEATURE_GRID = 3
 FEATURE_CHANNELS = 16
+HEAD_ROWS = 256         # images whose logits a task holds at once: about 20 KB each, several times over
 
 HEAD_SCHEMA = T.StructType([
     T.StructField("image_name", T.StringType()), T.StructField("cell_y", T.IntegerType()),
@@ -61,7 +62,7 @@ def apply_head(features: DataFrame, W: np.ndarray, b: np.ndarray, n_anchors: int
                       + [pa.field("class_logits", pa.list_(pa.float64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, HEAD_ROWS):
             names = batch.column("image_name").to_pylist()
             if not names:
                 continue
@@ -212,9 +213,7 @@ def loss_and_gradient(table: DataFrame, W: np.ndarray, b: np.ndarray, anchors: n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n, grad = 0.0, 0, np.zeros(size)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in pieces(batches, HEAD_ROWS):
             feats, cells = _batch_arrays(batch, grid, channels)
             loss, dW, db = H.loss_and_grad(feats, cells, W, b, anchors, grid, n_classes, want_grad)
             total += loss

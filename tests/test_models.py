@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from table_checks import assert_same, latest_run
@@ -157,3 +159,37 @@ def test_default_detector_sees_mean_colors():
     j = 17
     assert output[0, 1, j] == pytest.approx(((j * 3) % 11 - 5) / 10 + .2 * ((14 + j * 3) % 11 - 5) / 10)
     assert not output[1, 1].any()
+
+
+class OneBatch:
+    """Stands for a table that reaches its task in a single batch, and keeps what the task makes of it."""
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def select(self, *_):
+        return self
+
+    agg = select
+
+    def mapInArrow(self, run, _):
+        self.made = list(run(iter([self.batch])))
+        return self
+
+    def first(self):
+        return Row(**{c: self.made[0].column(c)[0].as_py() for c in ("loss", "n")})
+
+
+def test_head_works_on_few_images_at_a_time(spark, monkeypatch):
+    n = 3 * M.HEAD_ROWS + 1
+    values = pa.array(np.ones((n, 144), np.float32).tolist(), pa.list_(pa.float32()))
+    W, b = H.default_weights(16, 55)
+    made = M.apply_head(OneBatch(pa.RecordBatch.from_arrays([pa.array(map(str, range(n))), values], names=["image_name", "values"])), W, b, 1, 50).made
+    assert sum(x.num_rows for x in made) == 9 * n and max(x.num_rows for x in made) == 9 * M.HEAD_ROWS
+
+    sizes = []
+    monkeypatch.setattr(M.H, "loss_and_grad", lambda feats, *_: (sizes.append(len(feats)) or float(len(feats)), None, None))
+    cell = {"cell_y": 0, "cell_x": 0, "center_x": .1, "center_y": .1, "sqrt_w": .5, "sqrt_h": .5, "category_label": 1}
+    table = OneBatch(pa.RecordBatch.from_arrays([values, pa.array([[cell]] * n)], names=["values", "cells"]))
+    assert M.loss_and_gradient(table, W, b, np.ones((1, 2)), 50, want_grad=False)[:2] == (n, n)
+    assert max(sizes) == M.HEAD_ROWS
