@@ -36,10 +36,11 @@ def apply_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MOD
     return M.apply_head(_features(spark, data_dir, model_name), W, b, n_anchors, n_classes)
 
 
-def fit_examples(spark: SparkSession, data_dir: str, model_name: str, seed: int, split: str) -> DataFrame:
-    """Feature arrays with their 3 x 3 grid targets for one split."""
-    targets = training_targets_frame(spark, data_dir, FIT_GRID, seed).where(F.col("split") == split)
-    return M.training_table(_features(spark, data_dir, model_name), targets)
+def fit_examples(spark: SparkSession, data_dir: str, model_name: str, seed: int, split: str, targets: DataFrame | None = None) -> DataFrame:
+    """Feature arrays with their 3 x 3 grid targets for one split (of the given ``targets``, if they are built already)."""
+    if targets is None:
+        targets = training_targets_frame(spark, data_dir, FIT_GRID, seed)
+    return M.training_table(_features(spark, data_dir, model_name), targets.where(F.col("split") == split))
 
 
 def run_anchors(spark: SparkSession, data_dir: str, run) -> np.ndarray:
@@ -64,8 +65,9 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
     """
     run = run_row(spark, data_dir, run_id)
     root = output_path(spark, "fit_head", out_dir)
+    targets = training_targets_frame(spark, data_dir, FIT_GRID, run.seed).checkpoint()      # both splits read it
     for split in ("train", "valid"):
-        fit_examples(spark, data_dir, model_name, run.seed, split).write.mode("errorifexists").parquet(f"{root}/{split}")
+        fit_examples(spark, data_dir, model_name, run.seed, split, targets).write.mode("errorifexists").parquet(f"{root}/{split}")
     train, valid = spark.read.parquet(f"{root}/train"), spark.read.parquet(f"{root}/valid")
     anchors = run_anchors(spark, data_dir, run)
     W, b, history = M.fit_head(train, valid, anchors, n_classes, iterations)
