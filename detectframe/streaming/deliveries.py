@@ -5,10 +5,11 @@ content``) and, per micro-batch:
 
 1. validates the lines and appends the invalid ones to ``quarantine``, tagged
    with the batch id and an attempt name;
-2. merges the valid lines into the catalog.  The catalog is stored in hash
-   buckets of the image name, and each bucket in versions: a batch reads the
-   newest version of only the buckets holding an image named in the batch,
-   merges, and appends a new version of those buckets.
+2. appends what its valid lines say of each image to ``changes``.  Readers merge
+   the changes into the catalog.  Once they hold as many rows as the catalog,
+   the batch stores the merged catalog as a new version, in hash buckets of the
+   image name.  So what is written grows with the deliveries, not with their
+   number times the catalog.
 
 3. names its version in ``commits``, in one row, once everything is written.
 
@@ -61,14 +62,29 @@ def _commit(spark: SparkSession, root: str, version: str) -> None:
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
-def current_catalog(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
-    """The newest committed version of every bucket (or of the given buckets), with source columns."""
+def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of every bucket, with source columns and ``version``."""
     cat = spark.read.parquet(f"{root}/catalog").join(spark.read.parquet(f"{root}/commits"), "version", "left_semi")
-    if buckets is not None:
-        cat = cat.where(F.col("bucket").isin(buckets))
     newest = cat.groupBy("bucket").agg(F.max("version").alias("version"))
     # At most N_BUCKETS rows: a bounded broadcast.
-    return cat.join(F.broadcast(newest), ["bucket", "version"], "left_semi").drop("bucket", "version")
+    return cat.join(F.broadcast(newest), ["bucket", "version"], "left_semi").drop("bucket")
+
+
+def later_changes(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame | None:
+    """Committed changes that the stored catalog doesn't hold yet; None before the first."""
+    if not _exists(spark, f"{root}/changes"):
+        return None
+    newest = stored.agg(F.max("version")).first()[0] or ""
+    changes = spark.read.parquet(f"{root}/changes").where(F.col("version") > newest)
+    return changes.join(spark.read.parquet(f"{root}/commits"), "version", "left_semi").drop("version")
+
+
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalog with all later changes merged in, with source columns."""
+    stored = stored_catalog(spark, root)
+    changes = later_changes(spark, root, stored)
+    stored = stored.drop("version")
+    return stored if changes is None else IG.merge(*IG.catalog_candidates(stored.unionByName(changes)))
 
 
 def initialize_catalog(spark: SparkSession, cats: DataFrame, boxes: DataFrame, root: str) -> None:
@@ -82,19 +98,20 @@ def initialize_catalog(spark: SparkSession, cats: DataFrame, boxes: DataFrame, r
 
 
 def merge_batch(spark: SparkSession, files: DataFrame, batch_id: int, root: str) -> None:
-    """Quarantine the batch's invalid lines and merge its valid lines into the touched buckets."""
+    """Quarantine the batch's invalid lines and bring its valid lines into the catalog."""
     version = version_name(batch_id + 1)
     lines = IG.delivery_lines(files).persist()
     try:
         (IG.quarantine(lines).withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(version))
          .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/quarantine"))
-        lc, bc = IG.label_candidates(lines), IG.box_candidates(lines)
-        touched = lc.select("image_name").union(bc.select("image_name")).select(
-            bucket_of(F.col("image_name")).alias("bucket")).distinct()
-        buckets = [r.bucket for r in touched.collect()]
-        if buckets:
-            el, eb = IG.catalog_candidates(current_catalog(spark, root, buckets))
-            _append_version(IG.merge(el.unionByName(lc), eb.unionByName(bc)), f"{root}/catalog", version)
+        new = IG.merge(IG.label_candidates(lines), IG.box_candidates(lines))
+        stored = stored_catalog(spark, root)
+        changes = later_changes(spark, root, stored)
+        if changes is not None and changes.count() >= stored.count():
+            labels, boxes = IG.catalog_candidates(current_catalog(spark, root).unionByName(new))
+            _append_version(IG.merge(labels, boxes), f"{root}/catalog", version)
+        else:
+            new.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(f"{root}/changes")
         _commit(spark, root, version)
     finally:
         lines.unpersist()

@@ -106,3 +106,22 @@ def test_stream_training_monitor_late_and_relogged(spark, sf001, tmp_path):
     assert_same(SM.read_monitor(spark, root), P.STREAM_TRAINING_MONITOR_SQL, sf001)
     assert_same(P.stream_training_monitor(spark, sf001, out_dir=str(tmp_path / "job")),
                 P.STREAM_TRAINING_MONITOR_SQL, sf001)
+
+
+def test_small_deliveries_leave_the_stored_catalog_alone(spark, tmp_path):
+    """Made-up deliveries to a larger catalog: it is stored again only once the changes have as many rows."""
+    from detectframe.operators import ingest as IG
+    from detectframe.streaming import deliveries as SD
+    cats = spark.createDataFrame([(f"img/a/p{i}.jpg", 1, i) for i in range(20)], "image_name string, category_label int, line_no long")
+    boxes = spark.createDataFrame([], "image_name string, x_1 int, y_1 int, x_2 int, y_2 int, line_no long")
+    root = str(tmp_path / "state")
+    SD.initialize_catalog(spark, cats, boxes, root)
+    rows, versions = [], []
+    for i in range(5):
+        lines = "".join(f"img/a/p{k}.jpg {2 + i}\n" for k in range(i, i + 8))
+        rows.append((f"c{i}.txt", "category", dt.datetime(2025, 1, 1 + i), "8\nh\n" + lines))
+        SD.merge_batch(spark, spark.createDataFrame(rows[-1:], LIST_FILES), i, root)
+        versions.append(spark.read.parquet(f"{root}/catalog").select("version").distinct().count())
+        want = IG.ingest(spark.createDataFrame(rows, LIST_FILES), cats, boxes).select(*IG.CATALOG_COLUMNS)
+        assert _sorted(SD.read_catalog(spark, root)) == _sorted(want)
+    assert versions == [1, 1, 1, 2, 2]
