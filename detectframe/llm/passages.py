@@ -178,7 +178,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keep_space: bool
                .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"), F.lit(False).alias("copied")))
     gone = repeats.unionByName(copies.select("*", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copied")))
 
-    gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key"})
+    # Stored first, so that the shuffled windows are off the disks before whole texts are shuffled.
+    gone = saved(gone, "gone").withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key"})
     out = rows.join(gone, (F.col("row.doc_id") == F.col("gone_id")) & (key == F.col("gone_key")), "left").select("row", "places", "copied")
     schema = out.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     return out.mapInArrow(_cut(window, keep_space), schema)
