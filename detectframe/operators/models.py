@@ -132,8 +132,9 @@ def run_model(model: Callable[[np.ndarray], np.ndarray], images: list[np.ndarray
 
 
 def extract_features(images: DataFrame, model_name: str,
-                     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = load_pooled_backbone) -> DataFrame:
-    """Feature arrays per image from the caller's backbone.
+                     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = load_pooled_backbone,
+                     target: int | None = None) -> DataFrame:
+    """Feature arrays per image from the caller's backbone, each squared to ``target`` first if that is given.
 
     ``load_model`` runs once in each task and returns the backbone: (n, height, width, 3) bytes to n
     arrays.  One-channel images are repeated to three channels; those that do not decode give no row.
@@ -144,7 +145,7 @@ def extract_features(images: DataFrame, model_name: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model()
         for batch in pieces(batches):
-            rows, decoded = rgb_images(batch)
+            rows, decoded = rgb_images(batch, target)
             features = run_model(model, decoded)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("image_name").take(pa.array(rows, pa.int64())), pa.array([model_name] * len(rows), pa.string()),

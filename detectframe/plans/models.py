@@ -82,8 +82,7 @@ def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 def extract_features(spark: SparkSession, data_dir: str, model_name: str = "pooled",
                      load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = M.load_pooled_backbone) -> DataFrame:
     """Features of every decoded photo, squared to 608 first, from the caller's backbone (default: pooled statistics)."""
-    images = I.standardize_images(I.image_table(Tables(spark, data_dir).photo_pixels))
-    return M.extract_features(images, model_name, load_model)
+    return M.extract_features(I.image_table(Tables(spark, data_dir).photo_pixels), model_name, load_model, I.TARGET_SIZE)
 
 
 def score_photos(spark: SparkSession, data_dir: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = M.load_color_detector,

@@ -13,6 +13,7 @@ from detectframe.functions import head as H
 from detectframe.functions import pixels as PX
 from detectframe.operators import loss as L
 from detectframe.operators import models as M
+from detectframe.operators.images import standardize_images
 from detectframe.plans import models as P
 
 
@@ -143,6 +144,13 @@ def test_features_come_from_the_given_model(photos):
     assert got["img/1.jpg"] == pytest.approx([*[pixels[1][0, 0, 0]] * 3, pixels[1].mean()], rel=1e-5)
 
 
+def test_photos_are_squared_in_the_step_that_runs_the_model(photos):
+    images = photos[1].withColumnRenamed("image_path", "image_name")
+    features = lambda table, **options: {r.image_name: r["values"] for r in M.extract_features(table, "corner", corner_model(), **options).collect()}
+    got = features(images, target=4)
+    assert got.keys() == {"img/3.jpg", "img/1.jpg"} and got == features(standardize_images(images, 4))
+
+
 def test_scoring_uses_the_given_model_and_reports_the_rest(spark, photos, tmp_path):
     pixels, table = photos
     table.write.parquet(str(tmp_path / "photo_pixels.parquet"))
