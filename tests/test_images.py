@@ -141,3 +141,15 @@ def test_image_tables_are_stored_in_files_of_few_images(spark, tmp_path):
     stored = I.read_image_table(spark, str(tmp_path / "images"))
     assert stored.count() == 100
     assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) <= I.FILE_IMAGES
+
+
+def test_images_are_made_few_at_a_time_while_they_are_stored(spark, tmp_path):
+    def batch_sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"image_name": b.column("image_name"), "height": pa.array([b.num_rows] * b.num_rows, pa.int32())})
+    before = spark.conf.get(I.BATCH_ROWS)
+    images = spark.range(100).coalesce(1).selectExpr("string(id) AS image_name").mapInArrow(batch_sizes, "image_name string, height int")
+    I.write_image_table(images, str(tmp_path / "images"))
+    stored = spark.read.parquet(str(tmp_path / "images")).collect()
+    assert len(stored) == 100 and max(r.height for r in stored) <= I.FILE_IMAGES
+    assert spark.conf.get(I.BATCH_ROWS) == before
