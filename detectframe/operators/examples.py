@@ -47,14 +47,19 @@ def training_examples(targets: DataFrame, batch_size: int, epochs: int = 2,
                       "image_name", "n_cells", "cells")
 
 
-def rescale_images(images: DataFrame, size: int) -> DataFrame:
-    """Square images rescaled to ``size x size`` (bilinear), for a run's input size."""
+def rescale_images(images: DataFrame, size: int, squared: int | None = None) -> DataFrame:
+    """Square images rescaled to ``size x size`` (bilinear), for a run's input size.
+
+    Photos as stored are squared to ``squared`` first, if that is given.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in I.pieces(batches):
             cols = b.to_pydict()
             data = []
             for h, w, c, d in zip(cols["height"], cols["width"], cols["n_channels"], cols["data"]):
                 img = PX.as_image(d, h, w, c)
+                if img is not None and squared is not None:
+                    img = PX.standardize(img, squared)
                 data.append(PX.resize_bilinear(img, size, size).tobytes() if img is not None else None)
             n = len(data)
             yield pa.RecordBatch.from_pydict(

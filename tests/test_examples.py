@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from table_checks import assert_same, latest_run
+from detectframe.operators.examples import rescale_images
+from detectframe.operators.images import IMAGE_SCHEMA, standardize_images
 from detectframe.plans import targets as P
 
 
@@ -33,3 +37,13 @@ def test_multiscale_schedule(spark, sf001):
     for run_id, rnd, size, grid, epochs, first in a[1:]:
         assert size in (320, 384, 448, 512, 576) and grid == size // 32 and epochs == 100
         assert first == 501 + 100 * (rnd - 1)
+
+
+def test_photos_are_squared_and_rescaled_in_one_step(spark):
+    # Made-up photos: color, gray, and one cut short.
+    rng = np.random.default_rng(5)
+    rows = [(f"/{h}x{w}", h, w, c, bytearray(rng.integers(0, 256, h * w * c, dtype=np.uint8).tobytes())) for h, w, c in ((9, 14, 3), (12, 5, 1))]
+    images = spark.createDataFrame([*rows, ("/short", 6, 6, 3, bytearray(b"abc"))], IMAGE_SCHEMA)
+    pixels = lambda table: {r.image_name: tuple(r) for r in table.collect()}
+    once = pixels(rescale_images(images, 6, squared=8))
+    assert len(once) == 3 and once == pixels(rescale_images(standardize_images(images, 8), 6))
