stage_outputs: prepare the boxes once for all stages

Symptom: one run of all stages joined and numbered the annotation lists three times, and split and gridded the same photos twice.
Evidence: on tables of 8 MB it read 1,064,325 rows, shuffled 88.7 MB in 233 exchanges and took 37.8 CPU seconds.
Fix: the boxes are saved once and handed to the stages that read them; examples are made from the targets that the stage before has written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3124 -> 2195 s, shuffle 9.47 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.28 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 12588 -> 8586 s, shuffle 55.97 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 41.17 -> 37.57 GB, longest task 122 -> 119 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2843 -> 2247 s, shuffle 9.47 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.28 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -55,17 +55,18 @@ REPORT_SCHEMA = T.StructType([T.StructField("iteration", T.IntegerType()), T.Str
 
 
 def fit_head(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, run_id: int | None = None,
-             iterations: int = 25, n_classes: int = 50, out_dir: str | None = None) -> DataFrame:
+             iterations: int = 25, n_classes: int = 50, out_dir: str | None = None, prepared: DataFrame | None = None) -> DataFrame:
     """Train the head alone on cached features of the training split; return its weights.
 
     The training and validation examples are written once into a new run folder under ``out_dir``
     (default ``<work dir>/fit_head``) so every iteration reads a fixed copy;
     ``report`` there holds the training and validation loss per iteration, ``weights`` the result.
     Rows: ``row_idx`` 0..channels-1 for W, -1 for the bias; ``col_idx`` the output.
+    ``prepared`` are the prepared boxes, if a caller has saved them already.
     """
     run = run_row(spark, data_dir, run_id)
     root = output_path(spark, "fit_head", out_dir)
-    targets = training_targets_frame(spark, data_dir, FIT_GRID, run.seed).checkpoint()      # both splits read it
+    targets = training_targets_frame(spark, data_dir, FIT_GRID, run.seed, prepared).checkpoint()      # both splits read it
     for split in ("train", "valid"):
         fit_examples(spark, data_dir, model_name, run.seed, split, targets).write.mode("errorifexists").parquet(f"{root}/{split}")
     train, valid = spark.read.parquet(f"{root}/train"), spark.read.parquet(f"{root}/valid")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectframe.plans import models, scoring, targets
+from detectframe.plans.preparation import prepared_checkpoint
 from detectframe.session import newest_output
 
 STAGES = {
@@ -24,8 +25,13 @@ def stage_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any session with the same work folder reads them with ``session.newest_output(spark, stage)``.  It gives
     the newest output whose run was completed; one that stopped halfway is never found.
+    Boxes are prepared once for all stages, and examples are made from the targets that the stage before has written.
     """
-    for job in STAGES.values():
-        job(spark, data_dir)
+    prepared = prepared_checkpoint(spark, data_dir)
+    given = {"training_targets": {"prepared": prepared}, "fit_head": {"prepared": prepared}}
+    for stage, job in STAGES.items():
+        output = job(spark, data_dir, **given.get(stage, {}))
+        if stage == "training_targets":
+            given["training_examples"] = {"targets": output}
     found = [newest_output(spark, stage).agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows")) for stage in STAGES]
     return reduce(DataFrame.unionByName, found)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from detectframe.plans import targets
+from table_checks import assert_same
+from detectframe.plans import preparation, targets
 from detectframe.plans.stages import STAGES, stage_outputs
 from detectframe.session import finish_stage, newest_output, newest_run, output_path
 
@@ -18,8 +19,12 @@ def test_newest_complete_output(spark, tmp_path):
     assert newest_output(spark, "made-up stage").count() == 5
 
 
-def test_every_stage_is_found(spark, sf0001):
+def test_every_stage_is_found(spark, sf0001, monkeypatch):
+    prepare, runs = preparation.prepared_boxes, []
+    monkeypatch.setattr(preparation, "prepared_boxes", lambda *args: runs.append(args) or prepare(*args))
     counts = {r.stage: r.n_rows for r in stage_outputs(spark, sf0001).collect()}
+    assert len(runs) == 1       # three stages read the boxes
+    assert_same(newest_output(spark, "training_examples"), targets.TRAINING_EXAMPLES_SQL, sf0001)
     assert counts.keys() == STAGES.keys() and all(counts.values())
     before = newest_output(spark, "fit_head").inputFiles()
     again = targets.training_targets(spark, sf0001)
