@@ -112,8 +112,7 @@ SELECT (SELECT count(*) FROM category_list) + row_number() OVER (ORDER BY delive
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_SEED) -> DataFrame:
     """70/20/10 split of prepared images, stratified by the class of their first object."""
-    units = C.split_units(prepared_checkpoint(spark, data_dir))
-    return C.stratified_split(units, seed)
+    return C.stratified_split(prepared_checkpoint(spark, data_dir, C.split_units), seed)
 
 
 def copy_safe_split(spark: SparkSession, data_dir: str, seed: int = C.DEFAULT_SEED) -> DataFrame:

@@ -46,6 +46,24 @@ def test_positions_cross_buckets(spark):
     assert [p for _, p in got] == list(range(300))
 
 
+def test_positions_with_odd_groups_move_rows_once(spark):
+    """Made-up rows: a NULL group, rows that come twice, and a group that reaches over several buckets."""
+    from detectframe.operators.ordering import dense_position, range_bucket
+    rows = [(g, k, f"row {k}") for g, keys in {None: [5, 9, 40], "a": [3, 3, 7], "b": range(0, 90, 3), "c": [64]}.items() for k in keys]
+    df = spark.createDataFrame(rows, "name string, line long, payload string").repartition(3)
+    plain = dense_position(df, ["name"], ["line"], range_bucket("line", 16))
+    assert plain.columns == ["name", "line", "payload", "position"]
+    # One shuffle for the rows and three for their counts.
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    for weight in (1, 4):
+        sized = dense_position(df, ["name"], ["line"], range_bucket("line", 16), group_size_col="n", weight=F.lit(weight))
+        for name in (None, "a", "b", "c"):
+            lines = sorted(k for g, k, _ in rows if g == name)
+            want = [(k, f"row {k}", len(lines) * weight, i * weight) for i, k in enumerate(lines)]
+            assert sorted(tuple(r)[1:] for r in sized.where(F.col("name").eqNullSafe(F.lit(name))).collect()) == want
+    assert sorted(map(str, plain.collect())) == sorted(map(str, dense_position(df, ["name"], ["line"], range_bucket("line", 16), group_size_col="n").drop("n").collect()))
+
+
 def test_split_laws(spark):
     units = spark.createDataFrame([(f"/f/img_{i}", 1 + i % 3) for i in range(200)] + [("/solo", 9)],
                                   "image_name string, category_label int")
