@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from detectframe.operators.sizing import MAX_BROADCAST_RUNS, broadcast_if_small
+
 # Rows per ordering bucket when buckets are ranges of an integer key.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
@@ -75,25 +77,23 @@ def sorted_position(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """0-based position within each group in ``order_cols`` order, for any sortable key.
 
     Rows are range-partitioned on (group, order) with sampled bounds, so each
-    range holds a similar number of rows however the key values are spread;
-    rows are numbered inside each range, and each range's offset within its
-    group is the sum of the counts of the group's earlier ranges.  Only the
-    small table of per-range counts (ranges x groups) is windowed and joined
-    back.  ``order_cols`` must break all ties within a group.  Needs a
-    checkpoint folder (``SparkContext.setCheckpointDir``).
+    range holds a similar number of rows however the key values are spread, and
+    sorted and numbered there; the rows of a group in earlier ranges are then
+    added.  Only the small table of per-range counts (at most ranges + groups)
+    is windowed and joined back.  ``order_cols`` must break all ties within a
+    group.  Needs a checkpoint folder (``SparkContext.setCheckpointDir``).
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_range", F.spark_partition_id())
-    inside = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
+    ranged = df.repartitionByRange(n, *group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
     # Saved once (a reliable checkpoint): the counts and the rows must see the
     # same sampled range bounds, which two separate evaluations would not share.
-    numbered = ranged.withColumn("_i", F.row_number().over(inside) - 1).checkpoint()
-    counts = numbered.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = ranged.withColumn("_range", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    counts = numbered.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    offsets = offsets.withColumnsRenamed({c: f"_o_{c}" for c in ["_range", *group_cols]})
+    offsets = counts.withColumn("_shift", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).drop("_n", "_first")
+    offsets = offsets.withColumnsRenamed({c: f"_o_{c}" for c in ["_range", *group_cols]}).checkpoint()
     cond = [numbered[c].eqNullSafe(F.col(f"_o_{c}")) for c in ["_range", *group_cols]]
-    joined = numbered.join(F.broadcast(offsets) if not group_cols else offsets, cond)
-    out = joined.withColumn(position_col, (F.col("_off") + F.col("_i")).cast("long"))
-    return out.drop("_range", "_i", "_off", *[f"_o_{c}" for c in ["_range", *group_cols]])
+    joined = numbered.join(broadcast_if_small(offsets, MAX_BROADCAST_RUNS), cond)
+    out = joined.withColumn(position_col, F.col("_row") + F.col("_shift"))
+    return out.drop("_range", "_row", "_shift", *[f"_o_{c}" for c in ["_range", *group_cols]])

@@ -89,3 +89,15 @@ def test_sorted_position_with_shared_prefixes(spark):
     for split in ("train", "valid"):
         mine = sorted((r.image_name, r.p) for r in got if r.split == split)
         assert [p for _, p in mine] == list(range(len(mine)))
+
+
+def test_sorted_position_leaves_numbered_rows_in_place(spark):
+    """Made-up rows: a NULL group, a group over several ranges, and rows that come twice."""
+    from detectframe.operators.ordering import sorted_position
+    rows = [(g, k) for g, keys in {None: [2, 2, 9], "a": range(60), "b": [7]}.items() for k in keys]
+    numbered = sorted_position(spark.createDataFrame(rows, "name string, k int").repartition(4), ["name"], ["k"], "p", n_ranges=6)
+    assert numbered.columns == ["name", "k", "p"]
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    found = [tuple(r) for r in numbered.collect()]
+    for name in (None, "a", "b"):
+        assert sorted(r[1:] for r in found if r[0] == name) == [(k, i) for i, k in enumerate(sorted(k for g, k in rows if g == name))]
